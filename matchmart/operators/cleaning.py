@@ -10,7 +10,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, StringType
+from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, TimestampNTZType
 
 from matchmart.functions import casts, names, text
 from matchmart.sources.raw import SOURCE_FILE, SOURCE_ROW
@@ -34,9 +34,14 @@ def _types(df: DataFrame) -> dict:
 # ---------------------------------------------------------------- names
 
 def snake_case_columns(df: DataFrame, table: str = "") -> DataFrame:
-    """Rename every column to snake_case; raises when two columns would collide."""
+    """Rename every column to snake_case; raises when two columns would collide.
+
+    Columns whose name does not change are passed through without an alias, which
+    keeps Catalyst's constraint propagation linear on wide tables.
+    """
     mapping = dict(names.snake_case_mapping(data_columns(df), table))
-    return df.select([_q(c).alias(mapping.get(c, c)) for c in df.columns])
+    return df.select([_q(c).alias(mapping[c]) if mapping.get(c, c) != c else _q(c)
+                      for c in df.columns])
 
 
 def canonicalize_id_names(df: DataFrame, table: str) -> DataFrame:
@@ -61,9 +66,20 @@ def all_missing(df: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, checks) if checks else F.lit(True)
 
 
+def present_count(df: DataFrame) -> Column:
+    """Number of non-missing values in a row (NaN counts as missing).
+
+    Written as integer arithmetic rather than one long boolean, so the optimizer does
+    not expand it into normal forms that grow exponentially with the column count.
+    """
+    types = _types(df)
+    terms = [F.when(is_missing(_q(c), types[c]), 0).otherwise(1) for c in data_columns(df)]
+    return reduce(lambda a, b: a + b, terms) if terms else F.lit(0)
+
+
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop rows whose every value is NULL (NaN counts as NULL); blank text is a value."""
-    return df.filter(~all_missing(df))
+    return df.filter(present_count(df) > 0)
 
 
 def normalize_null_tokens(df: DataFrame, tokens=text.NULL_TOKENS) -> DataFrame:
@@ -80,7 +96,8 @@ def coerce_id_columns(df: DataFrame, is_id=names.id_like) -> DataFrame:
     types = _types(df)
     return df.select([
         casts.to_whole_number(_q(c), types[c]).alias(c)
-        if c not in _POSITION and is_id(c) else _q(c) for c in df.columns])
+        if c not in _POSITION and is_id(c) and not isinstance(types[c], LongType) else _q(c)
+        for c in df.columns])
 
 
 def coerce_date_columns(df: DataFrame, is_date=names.date_like) -> DataFrame:
@@ -88,20 +105,35 @@ def coerce_date_columns(df: DataFrame, is_date=names.date_like) -> DataFrame:
     types = _types(df)
     return df.select([
         casts.to_timestamp_text(_q(c), types[c]).alias(c)
-        if c not in _POSITION and is_date(c) else _q(c) for c in df.columns])
+        if c not in _POSITION and is_date(c) and not isinstance(types[c], TimestampNTZType)
+        else _q(c) for c in df.columns])
 
 
 def clean_table(df: DataFrame, table: str = "") -> DataFrame:
     """snake_case names, drop all-NULL rows, trim and null text tokens, type ids and dates.
 
+    The token, id and date steps are fused into one projection after the row filter.
     Nothing is deduplicated: repeated rows stay repeated. Not idempotent in general,
     since a row whose text was only tokens becomes all NULL after one pass.
     """
-    out = snake_case_columns(df, table)
-    out = drop_empty_rows(out)
-    out = normalize_null_tokens(out)
-    out = coerce_id_columns(out)
-    return coerce_date_columns(out)
+    out = drop_empty_rows(snake_case_columns(df, table))
+    types = _types(out)
+    cols = []
+    for c in out.columns:
+        col, dtype = _q(c), types[c]
+        if c in _POSITION:
+            cols.append(col)
+            continue
+        changed = False
+        if isinstance(dtype, StringType):
+            col, changed = text.clean_text(col), True
+        if names.id_like(c):
+            if not isinstance(dtype, LongType):
+                col, changed = casts.to_whole_number(col, dtype), True
+        elif names.date_like(c) and not isinstance(dtype, TimestampNTZType):
+            col, changed = casts.to_timestamp_text(col, dtype), True
+        cols.append(col.alias(c) if changed else col)
+    return out.select(cols)
 
 
 # ---------------------------------------------------------------- player profiles
@@ -192,7 +224,7 @@ def canonical_names_report(tables: dict[str, DataFrame]) -> DataFrame:
 def empty_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, rows_before, rows_after): one aggregate pass per table."""
     parts = [df.agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows_before"),
-                    F.count_if(~all_missing(df)).alias("rows_after"))
+                    F.count_if(present_count(df) > 0).alias("rows_after"))
              for t, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 
