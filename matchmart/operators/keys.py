@@ -74,7 +74,8 @@ def remap_via_xref(df: DataFrame, cols: list[str], xref: DataFrame,
     return out
 
 
-def latest_per_key(df: DataFrame, key: str, order: list[str] | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: list[str] | None = None,
+                   keep_order: bool = False) -> DataFrame:
     """One row per non-NULL ``key``: the last row in ``order`` (storage order by default).
 
     ``max_by`` is an ordinary aggregate, so it is combined map-side before the
@@ -82,7 +83,7 @@ def latest_per_key(df: DataFrame, key: str, order: list[str] | None = None) -> D
     key holding a large share of rows never lands whole in one task.
     """
     order = order or [SOURCE_FILE, SOURCE_ROW]
-    payload = [c for c in df.columns if c != key and c not in order]
+    payload = [c for c in df.columns if c != key and (keep_order or c not in order)]
     ranked = (df.filter(F.col(key).isNotNull())
               .groupBy(key)
               .agg(F.max_by(F.struct(*[F.col(c) for c in payload]),

@@ -204,3 +204,37 @@ def star_schema_build(spark: SparkSession, raw_dir: str, mart_root: str) -> Data
 
 def star_schema_build_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return star_schema_build(spark, raw_dir, work_dir(spark, "mart"))
+
+
+def append_dimension(spark: SparkSession, path: str, source: DataFrame, key: str) -> int:
+    """Append to the stored dimension at ``path`` only rows whose ``key`` is new.
+
+    Existing files are never touched (an append adds new files), so existing rows keep
+    their values; running the append again adds nothing. Returns the rows added.
+    """
+    stored = spark.read.parquet(path)
+    new_rows = M.append_missing(stored, source.select(*stored.columns), key)
+    new_rows = stage(new_rows, "dimension_append")
+    added = new_rows.count()
+    if added:
+        new_rows.write.mode("append").parquet(path)
+    return added
+
+
+def upsert_dimension(spark: SparkSession, root: str, source: DataFrame, key: str) -> str:
+    """Merge ``source`` into the versioned dimension at ``root``: overwrite matches, insert new.
+
+    Nothing is deleted. The merge refuses (writing nothing) when the source repeats a
+    key with differing rows. The merged table is written as a new version.
+    """
+    conflicts = (source.groupBy(key).agg(F.count_distinct(F.struct(*source.columns)).alias("n"))
+                 .filter(F.col("n") > 1).limit(1).count())
+    if conflicts:
+        raise ValueError(f"upsert refused: source repeats {key} with differing rows")
+    current = versioned.read_current(spark, root)
+    merged = M.merge_upsert(current, source.dropDuplicates(), key)
+    return versioned.write_version(merged, root)
+
+
+def dim_game_from(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return M.dim_game(_summary(spark, raw_dir))
