@@ -24,7 +24,7 @@ def data_columns(df: DataFrame) -> list[str]:
 
 
 def _q(name: str) -> Column:
-    return F.col(f"`{name}`")
+    return F.col(text.sql_ident(name))
 
 
 def _types(df: DataFrame) -> dict:
@@ -66,27 +66,35 @@ def all_missing(df: DataFrame) -> Column:
     return reduce(lambda a, b: a & b, checks) if checks else F.lit(True)
 
 
-def present_count(df: DataFrame) -> Column:
-    """Number of non-missing values in a row (NaN counts as missing).
+def has_value(df: DataFrame) -> Column:
+    """True when a row holds at least one non-missing value (NaN counts as missing).
 
-    Written as integer arithmetic rather than one long boolean, so the optimizer does
-    not expand it into normal forms that grow exponentially with the column count.
+    A ``coalesce`` over per-column markers stops at the first present value, so a
+    typical row costs one check; it is also one expression rather than a long boolean
+    chain, which the optimizer would expand into normal forms that grow
+    exponentially with the column count.
     """
     types = _types(df)
-    terms = [F.when(is_missing(_q(c), types[c]), 0).otherwise(1) for c in data_columns(df)]
-    return reduce(lambda a, b: a + b, terms) if terms else F.lit(0)
+    marks = []
+    for c in data_columns(df):
+        ident = text.sql_ident(c)
+        missing = f"{ident} IS NULL"
+        if isinstance(types[c], (DoubleType, FloatType)):
+            missing = f"({ident} IS NULL OR isnan({ident}))"
+        marks.append(f"CASE WHEN NOT {missing} THEN 1 END")
+    return F.expr(f"coalesce({', '.join(marks)}) IS NOT NULL") if marks else F.lit(False)
 
 
 def drop_empty_rows(df: DataFrame) -> DataFrame:
     """Drop rows whose every value is NULL (NaN counts as NULL); blank text is a value."""
-    return df.filter(present_count(df) > 0)
+    return df.filter(has_value(df))
 
 
 def normalize_null_tokens(df: DataFrame, tokens=text.NULL_TOKENS) -> DataFrame:
     """Trim every string column and turn missing-value tokens into NULL."""
     types = _types(df)
     return df.select([
-        text.clean_text(_q(c), tokens).alias(c) if isinstance(types[c], StringType)
+        F.expr(text.clean_text_sql(c, tokens)).alias(c) if isinstance(types[c], StringType)
         and c not in _POSITION else _q(c)
         for c in df.columns])
 
@@ -126,7 +134,7 @@ def clean_table(df: DataFrame, table: str = "") -> DataFrame:
             continue
         changed = False
         if isinstance(dtype, StringType):
-            col, changed = text.clean_text(col), True
+            col, changed = F.expr(text.clean_text_sql(c)), True
         if names.id_like(c):
             if not isinstance(dtype, LongType):
                 col, changed = casts.to_whole_number(col, dtype), True
@@ -224,7 +232,7 @@ def canonical_names_report(tables: dict[str, DataFrame]) -> DataFrame:
 def empty_rows_report(tables: dict[str, DataFrame]) -> DataFrame:
     """(table, rows_before, rows_after): one aggregate pass per table."""
     parts = [df.agg(F.lit(t).alias("table"), F.count(F.lit(1)).alias("rows_before"),
-                    F.count_if(present_count(df) > 0).alias("rows_after"))
+                    F.count_if(has_value(df)).alias("rows_after"))
              for t, df in tables.items()]
     return reduce(DataFrame.unionByName, parts)
 

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, StringType
 
+from matchmart.functions.text import sql_ident, sql_string
 from matchmart.operators.cleaning import data_columns
 from matchmart.operators.quality import dup_rows_null_equal
 from matchmart.operators.sequence import running_sum
@@ -43,21 +44,24 @@ def _dtype(df: DataFrame, c: str):
     return cache[c]
 
 
+def _value_sql(df: DataFrame, c: str) -> str:
+    """SQL text: a column as double with NaN as NULL."""
+    v = f"CAST({sql_ident(c)} AS DOUBLE)"
+    if isinstance(_dtype(df, c), (DoubleType, FloatType)):
+        v = f"CASE WHEN isnan({v}) THEN NULL ELSE {v} END"
+    return v
+
+
 def _value(df: DataFrame, c: str) -> Column:
     """A column as double with NaN as NULL."""
-    dtype = _dtype(df, c)
-    v = F.col(f"`{c}`").cast("double")
-    if isinstance(dtype, (DoubleType, FloatType)):
-        v = F.when(~F.isnan(v), v)
-    return v
+    return F.expr(_value_sql(df, c))
 
 
 def _missing(df: DataFrame, c: str) -> Column:
-    dtype = _dtype(df, c)
-    col = F.col(f"`{c}`")
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return col.isNull() | F.isnan(col)
-    return col.isNull()
+    ident = sql_ident(c)
+    if isinstance(_dtype(df, c), (DoubleType, FloatType)):
+        return F.expr(f"({ident} IS NULL OR isnan({ident}))")
+    return F.expr(f"{ident} IS NULL")
 
 
 def long_values(df: DataFrame, table: str, cols: list[str], value_of) -> DataFrame:
@@ -69,6 +73,13 @@ def long_values(df: DataFrame, table: str, cols: list[str], value_of) -> DataFra
                  value_of(c).alias("value")) for c in cols])))
 
 
+def _inline_sql(entries: list[dict[str, str]]) -> Column:
+    """``inline(array(named_struct(...), ...))`` from SQL texts: one expression, parsed once."""
+    structs = ", ".join("named_struct(" + ", ".join(f"{sql_string(k)}, {v}" for k, v in e.items())
+                        + ")" for e in entries)
+    return F.expr(f"inline(array({structs}))")
+
+
 # ---------------------------------------------------------------- shape and NULLs
 
 def profile_shape(df: DataFrame, table: str) -> DataFrame:
@@ -111,19 +122,16 @@ def _moments(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     """(table, column, n, mean, std, min, max, missing_pct) from one aggregate pass."""
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, c in enumerate(cols):
-        v = _value(df, c)
-        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"),
-                 F.stddev_samp(v).alias(f"std{i}"), F.min(v).alias(f"min{i}"),
-                 F.max(v).alias(f"max{i}")]
+        v = _value_sql(df, c)
+        aggs += [F.expr(f"count({v}) AS n{i}"), F.expr(f"avg({v}) AS mean{i}"),
+                 F.expr(f"stddev_samp({v}) AS std{i}"), F.expr(f"min({v}) AS min{i}"),
+                 F.expr(f"max({v}) AS max{i}")]
     wide = df.agg(*aggs)
-    return wide.select(F.inline(F.array(*[
-        F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"),
-                 F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"),
-                 F.col(f"std{i}").alias("std"), F.col(f"min{i}").alias("min"),
-                 F.col(f"max{i}").alias("max"),
-                 F.try_divide((F.col("_rows") - F.col(f"n{i}")) * 100.0,
-                              F.col("_rows").cast("double")).alias("missing_pct"))
-        for i, c in enumerate(cols)])))
+    return wide.select(_inline_sql([
+        {"table": sql_string(table), "column": sql_string(c), "n": f"n{i}", "mean": f"mean{i}",
+         "std": f"std{i}", "min": f"min{i}", "max": f"max{i}",
+         "missing_pct": f"try_divide((_rows - n{i}) * 100.0, CAST(_rows AS DOUBLE))"}
+        for i, c in enumerate(cols)]))
 
 
 def exact_quantiles(values: DataFrame, probs=QUARTILES) -> DataFrame:
@@ -134,8 +142,13 @@ def exact_quantiles(values: DataFrame, probs=QUARTILES) -> DataFrame:
     around p * (n - 1) are looked up with a broadcast of the target ranks, whose
     size is bounded by the number of columns times the number of quantiles.
     """
-    counted = (values.filter(F.col("value").isNotNull())
-               .groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("cnt")))
+    from matchmart.sources.stage import stage
+
+    # The per-value counts feed the range sampling, the scan and the totals: written
+    # once so the source tables are read and cleaned a single time.
+    counted = stage(values.filter(F.col("value").isNotNull())
+                    .groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("cnt")),
+                    "value_counts")
     ranked = running_sum(counted, ["table", "column"], ["value"], "cnt", "upto")
     ranked = ranked.withColumn("from_rank", F.col("upto") - F.col("cnt"))
     totals = counted.groupBy("table", "column").agg(F.sum("cnt").alias("n"))
@@ -178,6 +191,24 @@ def profile_numeric(df: DataFrame, table: str) -> DataFrame | None:
     return moments.join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
 
 
+def profile_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame | None:
+    """``profile_numeric`` for several tables with one shared quartile search.
+
+    The (table, column, value) rows of all tables go through a single distributed
+    rank search, instead of one search (and its jobs) per table.
+    """
+    moments, values = [], []
+    for t, df in tables.items():
+        cols = numeric_columns(df)
+        if cols:
+            moments.append(_moments(df, t, cols))
+            values.append(long_values(df, t, cols, lambda c, d=df: _value(d, c)))
+    if not moments:
+        return None
+    quart = exact_quantiles(_union(values))
+    return _union(moments).join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
+
+
 def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 10000) -> DataFrame | None:
     """As ``profile_numeric`` with sketch quartiles: rank error at most n / ``accuracy``."""
     cols = numeric_columns(df)

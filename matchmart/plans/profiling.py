@@ -27,7 +27,7 @@ def profile_nulls_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def profile_numeric_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return P.profile_all(_tables(spark, raw_dir), P.profile_numeric)
+    return P.profile_numeric_tables(_tables(spark, raw_dir))
 
 
 def profile_numeric_approx_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def table_profile_report(tables: dict[str, DataFrame]) -> DataFrame:
                  ["rows", "cols", "n_columns"]),
         longform(P.profile_all(tables, P.profile_nulls), "nulls", F.col("column"), F.col("rank"),
                  ["nulls", "null_pct"]),
-        longform(P.profile_all(tables, P.profile_numeric), "numeric", F.col("column"), None,
+        longform(P.profile_numeric_tables(tables), "numeric", F.col("column"), None,
                  ["n", "mean", "std", "min", "q25", "q50", "q75", "max", "missing_pct"]),
         longform(P.profile_all(tables, P.profile_histogram), "histogram", F.col("column"),
                  F.col("bin"), ["lower", "upper", "n"]),

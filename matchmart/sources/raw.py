@@ -29,6 +29,19 @@ def read_table(spark: SparkSession, folder: str, table: str,
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
                        F.col("_metadata.row_index").alias(SOURCE_ROW))
+    return spread_narrow_input(df)
+
+
+def spread_narrow_input(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A small table stored as one row group is read by a single task; a round-robin
+    repartition lets the (CPU-bound) cleaning use every core. Large inputs already
+    split into many partitions are returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 2 <= cores:
+        return df.repartition(cores)
     return df
 
 

@@ -23,5 +23,10 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def stage_all(tables: dict[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
-    return {name: stage(df, f"{prefix}{name}") for name, df in tables.items()}
+def stage_all(tables: dict[str, DataFrame], prefix: str = "", parallel: int = 4) -> dict[str, DataFrame]:
+    """Stage several tables; their write jobs run concurrently so small ones share the cores."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(stage, df, f"{prefix}{name}") for name, df in tables.items()}
+        return {name: f.result() for name, f in futures.items()}
