@@ -236,3 +236,49 @@ def longest_win_streaks(team_games: DataFrame, team: DataFrame) -> DataFrame:
     return (runs.join(named, "team_id")
             .select("team_id", "full_name", F.col("longest").alias("longest_streak"),
                     "first_game_id", "last_game_id"))
+
+
+def season_standings(game: DataFrame, season_type: str = "Regular Season") -> DataFrame:
+    """Per season and team: games, wins, losses, win rate and rank within the season.
+
+    Reads the wide game table (one row per game, team keys repaired): each game gives
+    one team-game row per side, the result decided by the score (a tie or a missing
+    score counts as a game, neither win nor loss). The season is the start year in
+    ``season_id``; only ``season_type`` games count, and the unknown team 0 is left
+    out. The rank (win rate descending, then team_id) is a window over one row per
+    team and season, bounded by the teams in a season.
+    """
+    sides = game.filter(F.col("season_type") == season_type).select(
+        (F.col("season_id") % 10000).cast("int").alias("season"),
+        F.inline(F.array(
+            F.struct(F.col("team_id_home").alias("team_id"), F.col("pts_home").alias("pts"),
+                     F.col("pts_away").alias("opp")),
+            F.struct(F.col("team_id_away").alias("team_id"), F.col("pts_away").alias("pts"),
+                     F.col("pts_home").alias("opp")))))
+    per_team = (sides.filter(F.col("team_id").isNotNull() & (F.col("team_id") != 0))
+                .groupBy("season", "team_id")
+                .agg(F.count(F.lit(1)).alias("games"),
+                     F.count_if(F.col("pts") > F.col("opp")).alias("wins"),
+                     F.count_if(F.col("pts") < F.col("opp")).alias("losses")))
+    per_team = per_team.withColumn(
+        "win_rate", F.try_divide(F.col("wins").cast("double"), F.col("games").cast("double")))
+    order = Window.partitionBy("season").orderBy(F.col("win_rate").desc_nulls_last(), "team_id")
+    return per_team.withColumn("rank", F.row_number().over(order).cast("int")).select(
+        "season", "team_id", "games", "wins", "losses", "win_rate", "rank")
+
+
+def head_to_head(game: DataFrame) -> DataFrame:
+    """Per unordered pair of known teams that met: games played and wins of each.
+
+    One aggregate over the wide game rows keyed by (lower id, higher id); a win is
+    decided by the score, and the unknown team 0 is left out.
+    """
+    h, w = F.col("team_id_home"), F.col("team_id_away")
+    home_won = F.col("pts_home") > F.col("pts_away")
+    away_won = F.col("pts_home") < F.col("pts_away")
+    a_is_home = h < w
+    rows = game.filter(h.isNotNull() & w.isNotNull() & (h != 0) & (w != 0) & (h != w))
+    return (rows.groupBy(F.least(h, w).alias("team_a"), F.greatest(h, w).alias("team_b"))
+            .agg(F.count(F.lit(1)).alias("games"),
+                 F.count_if(F.when(a_is_home, home_won).otherwise(away_won)).alias("wins_a"),
+                 F.count_if(F.when(a_is_home, away_won).otherwise(home_won)).alias("wins_b")))

@@ -60,12 +60,6 @@ def is_missing(col: Column, dtype) -> Column:
     return col.isNull()
 
 
-def all_missing(df: DataFrame) -> Column:
-    types = _types(df)
-    checks = [is_missing(_q(c), types[c]) for c in data_columns(df)]
-    return reduce(lambda a, b: a & b, checks) if checks else F.lit(True)
-
-
 def has_value(df: DataFrame) -> Column:
     """True when a row holds at least one non-missing value (NaN counts as missing).
 

@@ -2,7 +2,8 @@
 
 Each job takes (spark, raw_dir) and returns a lazy DataFrame. The analysis reads the
 clean game table as delivered (not deduplicated, keys not repaired), as the notebook
-analysis it reproduces does; only the streak question uses deduplicated games.
+analysis reads them; the streak, standings and head-to-head questions use games
+reduced to one row per game (and, for standings and head-to-head, repaired team keys).
 """
 
 from __future__ import annotations
@@ -114,3 +115,18 @@ def height_weight_pairs_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def longest_win_streaks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     game = latest_per_key(_game(spark, raw_dir, with_position=True), "game_id")
     return A.longest_win_streaks(team_games(game), _team(spark, raw_dir))
+
+
+def _warehouse_games(spark: SparkSession, raw_dir: str) -> DataFrame:
+    from matchmart.plans.mart import prepare_sources
+    return prepare_sources(spark, raw_dir, ("game",))["game"]
+
+
+def team_season_standings_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Regular-season standings per season, from deduplicated, key-repaired games."""
+    return A.season_standings(_warehouse_games(spark, raw_dir))
+
+
+def head_to_head_record_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Games and wins between every pair of known teams, from deduplicated games."""
+    return A.head_to_head(_warehouse_games(spark, raw_dir))

@@ -106,3 +106,47 @@ def test_longest_runs_match_brute_force(spark):
            for r in longest_true_runs(df, "team", ["day", "gid"], "win", "gid").collect()}
     want = _brute_runs(rows)
     assert got == want
+
+
+def test_standings_and_head_to_head_match_brute_force(spark):
+    from matchmart.operators.analytics import head_to_head, season_standings
+    rng = random.Random(5)
+    rows = []
+    for gid in range(600):
+        h, w = rng.sample([0, 1, 2, 3, 4], 2)
+        ph, pa = float(rng.randint(90, 100)), float(rng.randint(90, 100))
+        kind = "Regular Season" if gid % 7 else "Playoffs"
+        rows.append((gid, 22000 + gid % 3, kind, h, w, ph if gid % 11 else None, pa))
+    game = spark.createDataFrame(rows, "game_id bigint, season_id bigint, season_type string, "
+                                       "team_id_home bigint, team_id_away bigint, pts_home double, "
+                                       "pts_away double")
+    got = {(r.team_a, r.team_b): (r.games, r.wins_a, r.wins_b)
+           for r in head_to_head(game).collect()}
+    want = {}
+    for _, _, _, h, w, ph, pa in rows:
+        if 0 in (h, w):
+            continue
+        a, b = min(h, w), max(h, w)
+        g, wa, wb = want.get((a, b), (0, 0, 0))
+        pa_, pb_ = (ph, pa) if h == a else (pa, ph)
+        won_a = pa_ is not None and pb_ is not None and pa_ > pb_
+        won_b = pa_ is not None and pb_ is not None and pa_ < pb_
+        want[(a, b)] = (g + 1, wa + won_a, wb + won_b)
+    assert got == want
+    table = season_standings(game).collect()
+    totals = {}
+    for _, sid, kind, h, w, ph, pa in rows:
+        if kind != "Regular Season":
+            continue
+        for team, own, opp in ((h, ph, pa), (w, pa, ph)):
+            if team == 0:
+                continue
+            g, wn, ls = totals.get((sid % 10000, team), (0, 0, 0))
+            win = own is not None and opp is not None and own > opp
+            loss = own is not None and opp is not None and own < opp
+            totals[(sid % 10000, team)] = (g + 1, wn + win, ls + loss)
+    assert {(r.season, r.team_id): (r.games, r.wins, r.losses) for r in table} == totals
+    for season in {r.season for r in table}:
+        ranked = sorted((r for r in table if r.season == season), key=lambda r: r.rank)
+        assert [r.rank for r in ranked] == list(range(1, len(ranked) + 1))
+        assert all(x.win_rate >= y.win_rate for x, y in zip(ranked, ranked[1:]))
