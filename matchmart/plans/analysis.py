@@ -17,8 +17,15 @@ from matchmart.operators.reshape import game_sides_long, team_games
 from matchmart.plans.tables import clean_table_from
 
 
-def _game(spark, raw_dir, with_position=False) -> DataFrame:
-    return clean_table_from(spark, raw_dir, "game", with_position)
+# Raw game columns the team metrics read. Every row those jobs keep holds a score or a
+# team id, so cleaning just these columns keeps the same rows and the scan reads only them.
+METRIC_GAME_COLUMNS = ["game_id", "game_date", "season_id", "team_id_home", "team_id_away",
+                       "pts_home", "pts_away", "wl_home", "wl_away", "fg_pct_home",
+                       "fg_pct_away", "tov_home", "tov_away"]
+
+
+def _game(spark, raw_dir, with_position=False, columns=METRIC_GAME_COLUMNS) -> DataFrame:
+    return clean_table_from(spark, raw_dir, "game", with_position, columns)
 
 
 def _team(spark, raw_dir) -> DataFrame:
@@ -32,7 +39,7 @@ def team_games_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def game_sides_long_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Every game row as two side rows, nothing dropped."""
-    return game_sides_long(_game(spark, raw_dir))
+    return game_sides_long(_game(spark, raw_dir, columns=None))
 
 
 def team_metrics_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -17,8 +17,17 @@ def clean(df: DataFrame, table: str) -> DataFrame:
 
 
 def clean_table_from(spark: SparkSession, raw_dir: str, table: str,
-                     with_position: bool = False) -> DataFrame:
-    return clean(read_table(spark, raw_dir, table, with_position), table)
+                     with_position: bool = False, columns: list[str] | None = None) -> DataFrame:
+    """The clean table; ``columns`` restricts it to those raw columns before cleaning.
+
+    With ``columns`` the empty-row rule looks at those columns only, so the scan reads
+    nothing else. Callers use it when every row they keep must hold a value in one
+    of those columns, which makes the two rules keep the same rows.
+    """
+    raw = read_table(spark, raw_dir, table, with_position)
+    if columns:
+        raw = raw.select(*columns, *[c for c in raw.columns if c.startswith("_source_")])
+    return clean(raw, table)
 
 
 def clean_tables(spark: SparkSession, raw_dir: str, tables=RAW_TABLES,
