@@ -52,6 +52,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.master.startswith("local"):
+        # A single-machine session has no shared storage to name; its own disk is shared.
+        import tempfile
+        local = tempfile.mkdtemp(prefix="matchmart-checkpoint-")
+        sc.setCheckpointDir(local)
+        return local
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
