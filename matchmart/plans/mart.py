@@ -106,7 +106,12 @@ def publish_mart(mart: Mart, root: str) -> dict[str, str]:
                "fact_game_team": mart.fact_game_team,
                "fact_other_stats_team": mart.fact_other_stats_team,
                "fact_game_team_with_win": mart.fact_game_team_with_win}
-    return {name: versioned.write_version(df, f"{root}/{name}") for name, df in outputs.items()}
+    from concurrent.futures import ThreadPoolExecutor
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        futures = {name: pool.submit(versioned.write_version, df, f"{root}/{name}")
+                   for name, df in outputs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 # ---------------------------------------------------------------- jobs

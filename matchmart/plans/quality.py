@@ -76,20 +76,28 @@ def fk_coverage(tables: dict[str, DataFrame], minimum: float = 0.98) -> DataFram
 def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """(check, table, column, n) for duplicate, NULL and orphan counts, zeros included.
 
-    Duplicate and NULL counts of one table share a single aggregate pass.
+    Each table is read once: its key's duplicate and NULL counts and the orphan counts
+    of its team-key columns (flagged by left joins against the team keys) come out of
+    a single aggregate.
     """
     parts = []
-    for t, c in AUDIT_KEYS:
-        both = tables[t].agg(Q.dup_rows_null_counted(c).alias("dup"), Q.null_count(c).alias("nul"))
-        parts.append(both.select(F.inline(F.array(
-            F.struct(F.lit("duplicate").alias("check"), F.lit(t).alias("table"),
-                     F.lit(c).alias("column"), F.col("dup").alias("n")),
-            F.struct(F.lit("null").alias("check"), F.lit(t).alias("table"),
-                     F.lit(c).alias("column"), F.col("nul").alias("n"))))))
+    orphan_cols: dict[str, list[str]] = {}
     for t, c in TEAM_KEY_ORIGINS:
-        parts.append(Q.unmatched(tables[t].select(c), c, tables["team"], "team_id")
-                     .agg(F.lit("orphan").alias("check"), F.lit(t).alias("table"),
-                          F.lit(c).alias("column"), F.count(F.lit(1)).alias("n")))
+        orphan_cols.setdefault(t, []).append(c)
+    for t, key in AUDIT_KEYS:
+        cols = orphan_cols.get(t, [])
+        df = tables[t].select(key, *[c for c in cols if c != key])
+        for c in cols:
+            df = Q.matched_flag(df, c, tables["team"], "team_id", f"_ok_{c}")
+        aggs = [Q.dup_rows_null_counted(key).alias("dup"), Q.null_count(key).alias("nul")]
+        aggs += [F.count_if(~F.col(f"_ok_{c}")).alias(f"orph_{c}") for c in cols]
+        entries = [F.struct(F.lit("duplicate").alias("check"), F.lit(t).alias("table"),
+                            F.lit(key).alias("column"), F.col("dup").alias("n")),
+                   F.struct(F.lit("null").alias("check"), F.lit(t).alias("table"),
+                            F.lit(key).alias("column"), F.col("nul").alias("n"))]
+        entries += [F.struct(F.lit("orphan").alias("check"), F.lit(t).alias("table"),
+                             F.lit(c).alias("column"), F.col(f"orph_{c}").alias("n")) for c in cols]
+        parts.append(df.agg(*aggs).select(F.inline(F.array(*entries))))
     return _union(parts)
 
 
