@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from matchmart.functions.text import nan_to_null
 from matchmart.operators.reshape import opponent_points
 from matchmart.operators.sequence import longest_true_runs
 
@@ -82,26 +83,40 @@ def team_age(team_games: DataFrame) -> DataFrame:
                     (y - F.col("first_year")).cast("int").alias("age")))
 
 
-def team_summary(team_games: DataFrame, game: DataFrame, team: DataFrame,
-                 years: int = RECENT_YEARS, min_games: int = MIN_GAMES) -> DataFrame:
-    """Eligible teams with names and every per-team metric, from one fused aggregate.
+def team_summary(game: DataFrame, team: DataFrame, years: int = RECENT_YEARS,
+                 min_games: int = MIN_GAMES) -> DataFrame:
+    """Eligible teams with names and every per-team metric, from one scan and one aggregate.
 
+    Each game row is unpivoted once into its two sides, each carrying the other side's
+    points, so points allowed (which also counts rows whose own score is missing) and
+    the team-game metrics (rows with a score only) come out of the same aggregate.
     Eligible: named in ``team``, all of name, abbreviation, winrate, ppg, fg_pct and
     tov present, and strictly more than ``min_games`` distinct games.
     """
-    y = latest_year(team_games)
-    metrics = _named(team_games).groupBy("team_id").agg(
-        F.count_distinct("game_id").alias("games"),
-        F.avg(_win01()).alias("winrate"),
+    sides = game.select(F.col("game_id"), F.year("game_date").alias("year"), F.inline(F.array(*[
+        F.struct(F.col(f"team_id_{s}").alias("team_id"),
+                 nan_to_null(F.col(f"pts_{s}")).alias("pts"),
+                 F.col(f"wl_{s}").eqNullSafe("W").alias("win"),
+                 nan_to_null(F.col(f"fg_pct_{s}")).alias("fg_pct"),
+                 nan_to_null(F.col(f"tov_{s}")).alias("tov"),
+                 nan_to_null(F.col(f"pts_{o}")).alias("opp_pts"))
+        for s, o in (("home", "away"), ("away", "home"))])))
+    played = sides.filter(F.col("pts").isNotNull())
+    y = played.agg(F.max("year")).scalar()
+    scored = F.col("pts").isNotNull()
+    win = F.when(scored, _win01())
+    metrics = sides.filter(F.col("team_id").isNotNull()).groupBy("team_id").agg(
+        F.count_distinct(F.when(scored, F.col("game_id"))).alias("games"),
+        F.avg(win).alias("winrate"),
         F.avg("pts").alias("ppg"),
-        F.avg("fg_pct").alias("fg_pct"),
-        F.avg("tov").alias("tov"),
-        F.avg(F.when(_recent(y, years), _win01())).alias("winrate_recent"),
+        F.avg(F.when(scored, F.col("fg_pct"))).alias("fg_pct"),
+        F.avg(F.when(scored, F.col("tov"))).alias("tov"),
+        F.avg(F.when(scored & _recent(y, years), _win01())).alias("winrate_recent"),
         F.stddev_samp("pts").alias("ppg_std"),
-        F.stddev_samp(_win01()).alias("win_std"))
+        F.stddev_samp(win).alias("win_std"),
+        F.avg("opp_pts").alias("opp_pts"))
     names = team.select("team_id", "full_name", "abbreviation")
     return (metrics.join(names, "team_id", "inner")
-            .join(points_allowed(game), "team_id", "left")
             .filter(F.col("full_name").isNotNull() & F.col("abbreviation").isNotNull()
                     & F.col("winrate").isNotNull() & F.col("ppg").isNotNull()
                     & F.col("fg_pct").isNotNull() & F.col("tov").isNotNull()

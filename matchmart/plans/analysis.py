@@ -63,8 +63,7 @@ def team_age_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def team_summary_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    game = _game(spark, raw_dir)
-    return A.team_summary(team_games(game), game, _team(spark, raw_dir))
+    return A.team_summary(_game(spark, raw_dir), _team(spark, raw_dir))
 
 
 def min_max_scale_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -94,9 +93,8 @@ def efficiency_proxies_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def age_winrate_correlation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     game = _game(spark, raw_dir)
-    tg = team_games(game)
-    return A.age_winrate_correlation(A.team_summary(tg, game, _team(spark, raw_dir)),
-                                     A.team_age(tg))
+    return A.age_winrate_correlation(A.team_summary(game, _team(spark, raw_dir)),
+                                     A.team_age(team_games(game)))
 
 
 def home_advantage_job(spark: SparkSession, raw_dir: str) -> DataFrame:
