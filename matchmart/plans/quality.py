@@ -47,9 +47,39 @@ def pk_duplicate_check(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([Q.pk_check(tables[t], t, [c]) for t, c in ETL_PRIMARY_KEYS])
 
 
+def _reference_counts(tables: dict[str, DataFrame], refs) -> dict[tuple, DataFrame]:
+    """Per child table, one pass: rows, matched and unmatched counts of each reference.
+
+    ``refs`` lists (child, column, parent, key). The child's reference columns are
+    flagged by left joins against the distinct parent keys and counted by one
+    aggregate, so a child with several references is read once.
+    """
+    by_child: dict[str, list] = {}
+    for child, col, parent, key in refs:
+        by_child.setdefault(child, []).append((col, parent, key))
+    out = {}
+    for child, items in by_child.items():
+        cols = list(dict.fromkeys(c for c, _, _ in items))
+        df = tables[child].select(*cols)
+        aggs = [F.count(F.lit(1)).alias("rows")]
+        for i, (col, parent, key) in enumerate(items):
+            df = Q.matched_flag(df, col, tables[parent], key, f"_m{i}")
+            aggs += [F.count_if(F.col(f"_m{i}")).alias(f"matched{i}"),
+                     F.count_if(~F.col(f"_m{i}")).alias(f"unmatched{i}")]
+        wide = df.agg(*aggs)
+        for i, (col, parent, key) in enumerate(items):
+            out[(child, col, parent, key)] = wide.select(
+                F.lit(f"{child}.{col}").alias("child"), F.lit(f"{parent}.{key}").alias("parent"),
+                "rows", F.col(f"matched{i}").alias("matched"),
+                F.col(f"unmatched{i}").alias("unmatched"))
+    return out
+
+
 def fk_orphan_check(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([Q.fk_check(tables[c], f"{c}.{col}", col, tables[p], f"{p}.{k}", k)
-                   for c, col, p, k in ETL_FOREIGN_KEYS])
+    counts = _reference_counts(tables, ETL_FOREIGN_KEYS)
+    return _union([counts[r].select("child", "parent", "unmatched",
+                                    (F.col("unmatched") == 0).alias("ok"))
+                   for r in ETL_FOREIGN_KEYS])
 
 
 def audit_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -69,8 +99,12 @@ def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def fk_coverage(tables: dict[str, DataFrame], minimum: float = 0.98) -> DataFrame:
-    return _union([Q.coverage(tables[c], f"{c}.{col}", col, tables[p], f"{p}.{k}", k, minimum)
-                   for c, col, p, k in COVERAGE_KEYS])
+    counts = _reference_counts(tables, COVERAGE_KEYS)
+    coverage = F.try_divide(F.col("matched").cast("double"), F.col("rows").cast("double"))
+    return _union([counts[r].select("child", "parent", "rows", "matched",
+                                    coverage.alias("coverage"),
+                                    F.coalesce(coverage >= minimum, F.lit(False)).alias("ok"))
+                   for r in COVERAGE_KEYS])
 
 
 def key_audit(tables: dict[str, DataFrame]) -> DataFrame:
