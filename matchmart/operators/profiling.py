@@ -209,7 +209,7 @@ def profile_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame | None:
     return _union(moments).join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
 
 
-def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 10000) -> DataFrame | None:
+def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 1000) -> DataFrame | None:
     """As ``profile_numeric`` with sketch quartiles: rank error at most n / ``accuracy``."""
     cols = numeric_columns(df)
     if not cols:
