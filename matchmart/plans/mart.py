@@ -58,7 +58,8 @@ def prepare_sources(spark: SparkSession, raw_dir: str, tables=tuple(SOURCE_KEYS)
     if "common_player_info" in out:
         out["common_player_info"] = K.remap_orphans(out["common_player_info"], ["team_id"], team)
     if staged:
-        out.update(stage_all({t: df for t, df in out.items() if t != "team"}))
+        keys = {t: SOURCE_KEYS[t] for t in out if t in SOURCE_KEYS} if dedupe else None
+        out.update(stage_all({t: df for t, df in out.items() if t != "team"}, bucket_by=keys))
     return out
 
 

@@ -15,18 +15,32 @@ from pyspark.sql import DataFrame
 from matchmart.session import work_dir
 
 
-def stage(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as Parquet below the shared checkpoint folder and return the re-read table."""
+def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet below the shared checkpoint folder and return the re-read table.
+
+    With ``bucket_by`` the table is written bucketed on that key (one bucket per
+    shuffle partition) and registered in the session catalog, so later joins and
+    aggregations on the key read it already partitioned instead of shuffling it again.
+    """
     spark = df.sparkSession
     path = work_dir(spark, "stage", name)
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
-
-
-def stage_all(tables: dict[str, DataFrame], prefix: str = "", parallel: int = 4) -> dict[str, DataFrame]:
+    if bucket_by is None:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = "matchmart_stage_" + path.rstrip("/").rsplit("/", 1)[-1] + "_" + name
+    (df.write.mode("overwrite").format("parquet").option("path", path)
+     .bucketBy(buckets, bucket_by).saveAsTable(table))
+    return spark.table(table)
+
+
+def stage_all(tables: dict[str, DataFrame], prefix: str = "", parallel: int = 4,
+              bucket_by: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Stage several tables; their write jobs run concurrently so small ones share the cores."""
     from concurrent.futures import ThreadPoolExecutor
 
+    keys = bucket_by or {}
     with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(stage, df, f"{prefix}{name}") for name, df in tables.items()}
+        futures = {name: pool.submit(stage, df, f"{prefix}{name}", keys.get(name))
+                   for name, df in tables.items()}
         return {name: f.result() for name, f in futures.items()}
