@@ -73,6 +73,12 @@ def long_values(df: DataFrame, table: str, cols: list[str], value_of) -> DataFra
                  value_of(c).alias("value")) for c in cols])))
 
 
+def numeric_long_values(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
+    """(table, column, value) rows of numeric columns as doubles, NaN as NULL."""
+    return df.select(_inline_sql([{"table": sql_string(table), "column": sql_string(c),
+                                   "value": _value_sql(df, c)} for c in cols]))
+
+
 def _inline_sql(entries: list[dict[str, str]]) -> Column:
     """``inline(array(named_struct(...), ...))`` from SQL texts: one expression, parsed once."""
     structs = ", ".join("named_struct(" + ", ".join(f"{sql_string(k)}, {v}" for k, v in e.items())
@@ -187,7 +193,7 @@ def profile_numeric(df: DataFrame, table: str) -> DataFrame | None:
     if not cols:
         return None
     moments = _moments(df, table, cols)
-    quart = exact_quantiles(long_values(df, table, cols, lambda c: _value(df, c)))
+    quart = exact_quantiles(numeric_long_values(df, table, cols))
     return moments.join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
 
 
@@ -202,7 +208,7 @@ def profile_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame | None:
         cols = numeric_columns(df)
         if cols:
             moments.append(_moments(df, t, cols))
-            values.append(long_values(df, t, cols, lambda c, d=df: _value(d, c)))
+            values.append(numeric_long_values(df, t, cols))
     if not moments:
         return None
     quart = exact_quantiles(_union(values))
@@ -232,8 +238,7 @@ def profile_histogram(df: DataFrame, table: str, bins: int = 20, max_columns: in
     cols = numeric_columns(df)[:max_columns]
     if not cols:
         return None
-    values = long_values(df, table, cols, lambda c: _value(df, c)).filter(
-        F.col("value").isNotNull())
+    values = numeric_long_values(df, table, cols).filter(F.col("value").isNotNull())
     bounds = (values.groupBy("table", "column")
               .agg(F.min("value").alias("_min"), F.max("value").alias("_max")))
     same = F.col("_min") == F.col("_max")
