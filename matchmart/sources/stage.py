@@ -18,16 +18,19 @@ from matchmart.session import work_dir
 def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and return the re-read table.
 
-    With ``bucket_by`` the table is written bucketed on that key (one bucket per
-    shuffle partition) and registered in the session catalog, so later joins and
-    aggregations on the key read it already partitioned instead of shuffling it again.
+    With ``bucket_by`` the table is written bucketed on that key and registered in the
+    session catalog, so later joins and aggregations on the key read it already
+    partitioned instead of shuffling it again.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage", name)
     if bucket_by is None:
         df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One bucket per shuffle partition, but no more than a few per core: tiny tables
+    # in a session sized for large ones would otherwise become hundreds of files.
+    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                  4 * spark.sparkContext.defaultParallelism)
     table = "matchmart_stage_" + path.rstrip("/").rsplit("/", 1)[-1] + "_" + name
     (df.write.mode("overwrite").format("parquet").option("path", path)
      .bucketBy(buckets, bucket_by).saveAsTable(table))
