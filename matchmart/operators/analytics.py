@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import nan_to_null
+from matchmart.operators.relational import filter_eligible
 from matchmart.operators.reshape import opponent_points
 from matchmart.operators.sequence import longest_true_runs
 
@@ -23,6 +24,8 @@ MIN_GAMES = 10             # eligible teams have strictly more games than this
 SCORE_WEIGHTS = {"winrate": 0.4, "momentum": 0.2, "fg_pct": 0.2,
                  "opp_pts_inverse": 0.1, "consistency_inverse": 0.1}
 SCALED_METRICS = ("winrate", "momentum", "fg_pct", "opp_pts", "ppg_std", "win_std")
+# Values an eligible team must have.
+ELIGIBILITY_REQUIRED = ["full_name", "abbreviation", "winrate", "ppg", "fg_pct", "tov"]
 
 
 def _win01(col: str = "win") -> Column:
@@ -116,11 +119,8 @@ def team_summary(game: DataFrame, team: DataFrame, years: int = RECENT_YEARS,
         F.stddev_samp(win).alias("win_std"),
         F.avg("opp_pts").alias("opp_pts"))
     names = team.select("team_id", "full_name", "abbreviation")
-    return (metrics.join(names, "team_id", "inner")
-            .filter(F.col("full_name").isNotNull() & F.col("abbreviation").isNotNull()
-                    & F.col("winrate").isNotNull() & F.col("ppg").isNotNull()
-                    & F.col("fg_pct").isNotNull() & F.col("tov").isNotNull()
-                    & (F.col("games") > min_games))
+    named = metrics.join(names, "team_id", "inner")
+    return (filter_eligible(named, ELIGIBILITY_REQUIRED, min_games)
             .select("team_id", "full_name", "abbreviation", "games", "winrate", "ppg",
                     "fg_pct", "tov", "opp_pts", "winrate_recent",
                     (F.col("winrate_recent") - F.col("winrate")).alias("momentum"),

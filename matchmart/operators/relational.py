@@ -1,0 +1,61 @@
+"""Small relational helpers shared by the jobs: ordering, previews, eligibility, joins, unions.
+
+Each is a single DataFrame transformation; they exist so the jobs state their intent
+(nulls-last ordering, an eligibility rule, a labelled report union) in one place.
+"""
+
+from __future__ import annotations
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def sort_rows(df: DataFrame, keys: list[str], descending: bool = False) -> DataFrame:
+    """Sort by ``keys``, missing values last in either direction."""
+    cols = [F.col(k).desc_nulls_last() if descending else F.col(k).asc_nulls_last() for k in keys]
+    return df.orderBy(*cols)
+
+
+def preview(df: DataFrame, n: int, order: list[Column] | None = None) -> DataFrame:
+    """The first ``n`` rows, in ``order`` when given (a top-k, not a full sort)."""
+    return (df.orderBy(*order) if order else df).limit(n)
+
+
+def filter_eligible(df: DataFrame, required: list[str], min_games: int,
+                    games: str = "games") -> DataFrame:
+    """Rows with every ``required`` column present and strictly more than ``min_games``."""
+    cond = F.col(games) > min_games
+    for c in required:
+        cond = cond & F.col(c).isNotNull()
+    return df.filter(cond)
+
+
+def filter_recent_years(df: DataFrame, years: int, col: str = "year") -> DataFrame:
+    """Rows whose ``col`` is at least the latest value in the whole input minus ``years``.
+
+    The latest year is a one-row scalar subquery; NULL years are never recent.
+    """
+    latest = df.agg(F.max(col)).scalar()
+    return df.filter(F.col(col) >= latest - years)
+
+
+def enrich_left(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
+    """Attach ``other``'s columns by ``key``; rows without a match keep NULLs."""
+    return df.join(other, key, "left")
+
+
+def align_outer(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Line up two per-key frames, keeping keys found on either side."""
+    return left.join(right, key, "full")
+
+
+def union_reports(reports: list[DataFrame]) -> DataFrame:
+    """Stack labelled report frames by column name."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), reports)
+
+
+def distinct_values(df: DataFrame, col: str) -> DataFrame:
+    """Distinct non-NULL values of ``col``."""
+    return df.select(col).filter(F.col(col).isNotNull()).distinct()
