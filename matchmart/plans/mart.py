@@ -77,10 +77,16 @@ class Mart:
                 "fact_game_team": self.fact_game_team}
 
 
-def build_mart(sources: dict[str, DataFrame]) -> Mart:
-    """Dimensions and facts over prepared sources; facts whose source is absent are None."""
+def build_mart(sources: dict[str, DataFrame], staged: bool = True) -> Mart:
+    """Dimensions and facts over prepared sources; facts whose source is absent are None.
+
+    With ``staged`` the game dimension, which every fact joins and several rules check,
+    is written once bucketed on game_id, like the staged game sources it joins.
+    """
     summary = sources["game_summary"]
     dgame = M.dim_game(summary)
+    if staged:
+        dgame = stage(dgame, "dim_game", bucket_by="game_id")
     game, other = sources.get("game"), sources.get("other_stats")
     return Mart(
         sources=sources,
