@@ -3,8 +3,9 @@
 Facts are built from one scan of the wide game row: both sides and the opponent's
 points come out of a single ``inline(array(struct, struct))``, so the with-win fact
 needs no self-join and no window. Joins to the dimensions are equi-joins on
-game_id (sort-merge at scale, both sides hash-partitioned on the key) or on team_id
-(the team dimension is broadcast when Spark measures it under the threshold).
+game_id (the warehouse build stages both sides bucketed on game_id, so the join reads
+them co-partitioned) or on team_id (the team dimension is broadcast when Spark
+measures it under the threshold).
 """
 
 from __future__ import annotations
