@@ -53,3 +53,22 @@ def cast_fails(col: Column, source: DataType, target: str) -> Column:
     """
     converted = col.try_cast(target)
     return col.isNotNull() & (converted.isNull() | (converted.cast(source) != col))
+
+
+def whole_number_sql(ident: str, source: DataType) -> str:
+    """SQL text of ``to_whole_number`` for a quoted column name."""
+    if isinstance(source, IntegralType):
+        return f"CAST({ident} AS BIGINT)"
+    if isinstance(source, (DoubleType, FloatType)):
+        return f"CASE WHEN NOT isnan({ident}) AND {ident} = floor({ident}) THEN try_cast({ident} AS BIGINT) END"
+    dec = f"try_cast(trim(CAST({ident} AS STRING)) AS DECIMAL(38,10))"
+    return f"CASE WHEN {dec} = floor({dec}) THEN try_cast({dec} AS BIGINT) END"
+
+
+def timestamp_text_sql(ident: str, source: DataType) -> str:
+    """SQL text of ``to_timestamp_text`` for a quoted column name."""
+    from matchmart.functions.text import sql_string
+    if not isinstance(source, StringType):
+        return f"try_cast({ident} AS TIMESTAMP_NTZ)"
+    return (f"CASE WHEN trim({ident}) RLIKE {sql_string(TIMESTAMP_TEXT)} "
+            f"THEN try_cast(trim({ident}) AS TIMESTAMP_NTZ) END")

@@ -40,8 +40,9 @@ def snake_case_columns(df: DataFrame, table: str = "") -> DataFrame:
     keeps Catalyst's constraint propagation linear on wide tables.
     """
     mapping = dict(names.snake_case_mapping(data_columns(df), table))
-    return df.select([_q(c).alias(mapping[c]) if mapping.get(c, c) != c else _q(c)
-                      for c in df.columns])
+    return df.selectExpr(*[
+        f"{text.sql_ident(c)} AS {text.sql_ident(mapping[c])}" if mapping.get(c, c) != c
+        else text.sql_ident(c) for c in df.columns])
 
 
 def canonicalize_id_names(df: DataFrame, table: str) -> DataFrame:
@@ -120,22 +121,23 @@ def clean_table(df: DataFrame, table: str = "") -> DataFrame:
     """
     out = drop_empty_rows(snake_case_columns(df, table))
     types = _types(out)
-    cols = []
+    exprs = []
     for c in out.columns:
-        col, dtype = _q(c), types[c]
+        ident, dtype = text.sql_ident(c), types[c]
         if c in _POSITION:
-            cols.append(col)
+            exprs.append(ident)
             continue
-        changed = False
+        expr = None
         if isinstance(dtype, StringType):
-            col, changed = F.expr(text.clean_text_sql(c)), True
+            expr = text.clean_text_sql(c)
         if names.id_like(c):
             if not isinstance(dtype, LongType):
-                col, changed = casts.to_whole_number(col, dtype), True
+                expr = casts.whole_number_sql(f"({expr})" if expr else ident, dtype)
         elif names.date_like(c) and not isinstance(dtype, TimestampNTZType):
-            col, changed = casts.to_timestamp_text(col, dtype), True
-        cols.append(col.alias(c) if changed else col)
-    return out.select(cols)
+            expr = casts.timestamp_text_sql(f"({expr})" if expr else ident, dtype)
+        exprs.append(f"{expr} AS {ident}" if expr else ident)
+    # One SQL projection: parsed by Spark in a single call however wide the table is.
+    return out.selectExpr(*exprs)
 
 
 # ---------------------------------------------------------------- player profiles

@@ -52,11 +52,11 @@ def spread_narrow_input(df: DataFrame, path: str | None = None) -> DataFrame:
     split into many partitions are returned unchanged, so no shuffle is added at scale.
     """
     spark = df.sparkSession
+    if path is not None and stored_bytes(spark, path) < SPREAD_MIN_BYTES:
+        return df
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 > cores:
         return df
-    if path is not None and stored_bytes(spark, path) < SPREAD_MIN_BYTES:
-        return df
     return df.repartition(cores)
 
 
