@@ -94,8 +94,20 @@ def audit_null_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
-    return _union([Q.orphan_values(tables[t], f"{t}.{c}", c, tables["team"], "team_id")
-                   for t, c in TEAM_KEY_ORIGINS])
+    """(origin, team_id, n) for unmatched team keys; each child table is scanned once.
+
+    Both key columns of a table are unpivoted into (origin, team_id) rows, anti-joined
+    with the team keys, and counted per origin and value (NULL is one group).
+    """
+    parts = []
+    for table in dict.fromkeys(t for t, _ in TEAM_KEY_ORIGINS):
+        cols = [c for t, c in TEAM_KEY_ORIGINS if t == table]
+        long = tables[table].select(F.inline(F.array(*[
+            F.struct(F.lit(f"{table}.{c}").alias("origin"), F.col(c).alias("team_id"))
+            for c in cols])))
+        parts.append(Q.unmatched(long, "team_id", tables["team"], "team_id")
+                     .groupBy("origin", "team_id").agg(F.count(F.lit(1)).alias("n")))
+    return _union(parts)
 
 
 def fk_coverage(tables: dict[str, DataFrame], minimum: float = 0.98) -> DataFrame:
