@@ -63,11 +63,18 @@ def normalize_player_info_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cast_best_effort_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Per warehouse key column: failing values and whether the cast was applied."""
-    reports = []
-    for table, targets in WAREHOUSE_KEY_TYPES.items():
-        _, report = C.cast_best_effort(clean_table_from(spark, raw_dir, table), targets, table)
-        reports.append(report)
+    """Per warehouse key column: failing values and whether the cast was applied.
+
+    Each table's failure count is one aggregate; the tables are checked concurrently.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    def check(item):
+        table, targets = item
+        return C.cast_best_effort(clean_table_from(spark, raw_dir, table), targets, table)[1]
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        reports = list(pool.map(check, WAREHOUSE_KEY_TYPES.items()))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r)
