@@ -10,10 +10,30 @@ in every consumer.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.session import work_dir
 
+_RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+@contextmanager
+def released_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Shuffle files of queries run inside are deleted as each query ends.
+
+    A staged table is read from its own files from then on, so the shuffles that made it
+    would only fill the executors' disks until the driver's next garbage collection.
+    """
+    before = spark.conf.get(_RELEASE, "false")
+    spark.conf.set(_RELEASE, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE, before)
+
 
 def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and return the re-read table.
@@ -25,15 +45,17 @@ def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = work_dir(spark, "stage", name)
     if bucket_by is None:
-        df.write.mode("overwrite").parquet(path)
+        with released_shuffles(spark):
+            df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
     # One bucket per shuffle partition, but no more than a few per core: tiny tables
     # in a session sized for large ones would otherwise become hundreds of files.
     buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
                   4 * spark.sparkContext.defaultParallelism)
     table = "matchmart_stage_" + path.rstrip("/").rsplit("/", 1)[-1] + "_" + name
-    (df.write.mode("overwrite").format("parquet").option("path", path)
-     .bucketBy(buckets, bucket_by).saveAsTable(table))
+    with released_shuffles(spark):
+        (df.write.mode("overwrite").format("parquet").option("path", path)
+         .bucketBy(buckets, bucket_by).saveAsTable(table))
     return spark.table(table)
 
 
