@@ -2,8 +2,8 @@
 
 The vocabulary is a rank file (base64 token and rank per line). The driver turns it into
 a ``tokenizers`` model once and broadcasts it; its size is that of the vocabulary. Every
-Arrow batch is split into pieces by the vocabulary's pattern, and the model sees each
-different piece once, so repeated words cost a dictionary lookup.
+text is split into words and these, by the vocabulary's pattern, into pieces; the model
+merges each new piece once, so repeated words cost a dictionary lookup.
 
 Defined results: a NULL or empty text has no tokens and decodes to no bytes; repeated
 rows get equal results; a column that already has an output's name is replaced.
@@ -14,6 +14,7 @@ from __future__ import annotations
 import base64
 import functools
 import itertools
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -21,16 +22,18 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.models import BPE
 
+from matchmart.llm.batches import add_columns, lists
+
 # The split pattern of the public byte-level BPE rank files.
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
                  r"|\s+(?!\S)|\s+")
 BLOCK_CHARS = 1 << 18
 CACHED_PIECES = 200_000
-CACHED_LENGTH = 64
+CACHED_LENGTH = 1000
+SPACE_AFTER_SPACE = re.compile(r"\s ")
 
 
 def byte_characters() -> list[str]:
@@ -87,10 +90,10 @@ class Codec:
     """Encodes and decodes with one model; keeps the ids of short pieces it has met."""
 
     def __init__(self, model: str):
-        self.model = Tokenizer.from_str(model)
+        self.merges = Tokenizer.from_str(model).model
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
-        names = self.model.get_vocab()
+        names = Tokenizer.from_str(model).get_vocab()
         self.token_bytes = [b""] * (max(names.values(), default=-1) + 1)
         for name, token in names.items():
             self.token_bytes[token] = name.translate(TO_BYTE).encode("latin-1")
@@ -101,24 +104,39 @@ class Codec:
         return b"".join(self._block(block) for block in text_blocks(text))
 
     def _block(self, text: str) -> bytes:
-        pieces = self.split.findall(text)
+        """Looks up words with the space before them; only new ones are split and merged."""
+        words = self._words(text)
+        if len(self.known) > CACHED_PIECES:
+            self.known.clear()
         known = self.known
-        new = [p for p in set(pieces) if p not in known]
-        if new:
-            found = self.model.encode_batch_fast(
-                [as_characters(p.encode()) for p in new], add_special_tokens=False)
-            if len(known) > CACHED_PIECES:
-                known = self.known = {}
-                return self._block(text)
-            known.update((p, array("I", e.ids).tobytes()) for p, e in zip(new, found))
-        ids = b"".join(map(known.__getitem__, pieces))
-        for piece in new:
-            if len(piece) > CACHED_LENGTH:
-                del known[piece]
+        new = [w for w in set(words) if w not in known]
+        for word in new:
+            ids = b""
+            for piece in self.split.findall(word):
+                found = known.get(piece)
+                if found is None:
+                    merged = self.merges.tokenize(as_characters(piece.encode()))
+                    found = known[piece] = array("I", [t.id for t in merged]).tobytes()
+                ids += found
+            known[word] = ids
+        ids = b"".join(map(known.__getitem__, words))
+        for word in new:
+            if len(word) > CACHED_LENGTH:
+                known.clear()
+                break
         return ids
 
+    def _words(self, text: str) -> list[str]:
+        """Parts that are encoded alike alone: a space after a visible character starts one."""
+        if SPACE_AFTER_SPACE.search(text):
+            return self.split.findall(text)
+        first, *others = text.split(" ")
+        return [first, *[" " + word for word in others]]
+
     def offsets(self, text: str, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """First and next character of every token; parts of one character share its place."""
+        if not len(ids):
+            return ids, ids
         data = np.frombuffer(text.encode(), dtype=np.uint8)
         character = np.cumsum((data & 0xC0) != 0x80) - 1
         ends = np.cumsum(self.token_lengths[ids])
@@ -144,67 +162,41 @@ def load_model(spark: SparkSession, ranks_path: str):
     return spark.sparkContext.broadcast(model_json(read_ranks(ranks_path)))
 
 
-def _lists(values: list[np.ndarray]) -> pa.Array:
-    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-    flat = np.concatenate(values).astype(np.int32) if values else np.empty(0, np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))
-
-
 def encode(df: DataFrame, model, text: str = "text", out: str = "token_ids",
-           offsets: bool = False) -> DataFrame:
+           offsets: bool = False, packed: bool = False, keep: list[str] | None = None) -> DataFrame:
     """Add ``out``, the token ids of ``text``.
 
     With ``offsets``, also ``<out>_start`` and ``<out>_end``: the characters of the text
-    that each token covers, end exclusive.
+    that each token covers, end exclusive. With ``packed``, also ``<out>_packed``: the ids
+    as little-endian unsigned 32-bit integers in one binary value. ``keep`` limits the other
+    columns returned.
     """
-    def ids_of(texts: pa.Array) -> list[np.ndarray]:
+    fields = f"{out} array<int>"
+    fields += f", {out}_start array<int>, {out}_end array<int>" if offsets else ""
+    fields += f", {out}_packed binary" if packed else ""
+
+    def encoded(texts: pa.Array) -> list[pa.Array]:
         use = codec(model.value)
-        return [np.frombuffer(use.encode(t.as_py() or ""), dtype="<u4") for t in texts]
-
-    @F.arrow_udf("array<int>")
-    def plain(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield _lists(ids_of(texts))
-
-    @F.arrow_udf("struct<ids: array<int>, first: array<int>, next: array<int>>")
-    def placed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            ids = ids_of(texts)
-            places = [codec(model.value).offsets(t.as_py() or "", i) if len(i) else (i, i)
-                      for t, i in zip(texts, ids)]
-            yield pa.StructArray.from_arrays(
-                [_lists(ids), _lists([p[0] for p in places]), _lists([p[1] for p in places])],
-                ["ids", "first", "next"])
-
-    if not offsets:
-        return df.withColumn(out, plain(F.col(text).cast("string")))
-    return (df.withColumn(out, placed(F.col(text).cast("string")))
-            .withColumn(f"{out}_start", F.col(out)["first"])
-            .withColumn(f"{out}_end", F.col(out)["next"])
-            .withColumn(out, F.col(out)["ids"]))
-
-
-def decode(df: DataFrame, model, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
+        values = [t.as_py() or "" for t in texts]
+        data = [use.encode(t) for t in values]
+        ids = [np.frombuffer(d, dtype="<i4") for d in data]
+        columns = [lists(ids, pa.int32())]
+        if offsets:
+            columns += [lists(x, pa.int32()) for x in zip(*map(use.offsets, values, ids))]
+        return columns + ([pa.array(data, pa.binary())] if packed else [])
+
+    return add_columns(df, text, fields, encoded, keep)
+
+
+def decode(df: DataFrame, model, ids: str = "token_ids", out: str = "decoded",
+           keep: list[str] | None = None) -> DataFrame:
     """Add ``out``, the bytes that ``ids`` stand for.
 
     Bytes and not text, since a list that was cut may end inside a character; casting them
     to text is safe for the ids of a whole text.
     """
-    @F.arrow_udf("binary")
-    def joined(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            use = codec(model.value)
-            yield pa.array([use.decode(x.as_py() or ()) for x in lists], pa.binary())
-
-    return df.withColumn(out, joined(ids))
-
-
-def packed(ids):
-    """Column expression: ids as little-endian unsigned 32-bit integers in one binary value."""
-    @F.arrow_udf("binary")
-    def pack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for lists in batches:
-            yield pa.array([x.values.to_numpy().astype("<u4").tobytes() if x.is_valid else b""
-                            for x in lists], pa.binary())
+    def decoded(values: pa.Array) -> list[pa.Array]:
+        use = codec(model.value)
+        return [pa.array([use.decode(v.as_py() or ()) for v in values], pa.binary())]
 
-    return pack(ids)
+    return add_columns(df, ids, f"{out} binary", decoded, keep)

@@ -40,12 +40,11 @@ def byte_bpe_job(spark: SparkSession, folder: str) -> DataFrame:
     """Token counts of all documents, with digests of their token ids and decoded bytes."""
     model = byte_bpe.load_model(spark, ranks_path())
     documents = read(spark, folder, "documents").select("doc_id", "text")
-    encoded = byte_bpe.encode(documents, model).select("doc_id", "token_ids")
-    decoded = byte_bpe.decode(encoded, model)
-    return decoded.select(
+    encoded = byte_bpe.encode(documents, model, packed=True, keep=["doc_id"]).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(byte_bpe.packed("token_ids"), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"))
+        F.sha2("token_ids_packed", 256).alias("ids_sha256"), "token_ids")
+    decoded = byte_bpe.decode(encoded, model, keep=["doc_id", "n_tokens", "ids_sha256"])
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
