@@ -19,20 +19,20 @@ and scored each; an empty table gives an empty result.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from matchmart.llm.batches import map_slices
 from matchmart.sources.stage import stage
 
 VOCABULARY = 50_000
 BACKOFF = 0.4
 MIN_COUNT = 2
-# A word's number takes 21 bits, so three fit in one long; numbers start at 1.
-WORD_BITS = 21
+# A word's number takes 16 bits, so three fit in one long; numbers start at 1.
+WORD_BITS = 16
 LAST_WORD, LAST_TWO = (1 << WORD_BITS) - 1, (1 << 2 * WORD_BITS) - 1
 
 
@@ -44,55 +44,70 @@ def word_table(df: DataFrame, text: str = "text", size: int = VOCABULARY) -> tup
     return [(r["word"], r["count"]) for r in top], counts.agg(F.sum("count")).first()[0] or 0
 
 
-def document_ngrams(numbers: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """Different n-grams of two to ``order`` known words (0 is unknown), and their counts."""
-    grams, known, joined = [np.empty(0, np.int64)], numbers > 0, numbers
-    for length in range(2, order + 1):
-        known = known[:-1] & (numbers[length - 1:] > 0)
-        joined = (joined[:-1] << WORD_BITS) | numbers[length - 1:]
-        grams.append(joined[known])
-    return np.unique(np.concatenate(grams), return_counts=True)
-
-
-def _exploded(df: DataFrame, words: list, total: int, text: str, order: int) -> DataFrame:
-    """Rows (row, doc, gram, n, words, base); a document's first row has no n-gram.
+def ngrams(numbers: np.ndarray, place: np.ndarray, lengths: tuple) -> tuple[np.ndarray, ...]:
+    """Different n-grams of known words (0 is unknown) per document: places, n-grams, counts.
 
-    ``base`` is the score with every word backed off to its own share.
+    ``place`` says which of up to 256 documents each word is in; n-grams stay within one.
     """
-    known = sum(count for _, count in words)
-    shares = [math.log(max(total - known, 1) / max(total, 1)),
-              *(math.log(count / total) for _, count in words)]
-    shared = df.sparkSession.sparkContext.broadcast(
-        ({word.encode(): i + 1 for i, (word, _) in enumerate(words)}, np.array(shares)))
-
-    @F.arrow_udf("struct<words: long, base: double, gram: array<long>, n: array<long>>")
-    def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        numbered, logs = shared.value
-        for texts in batches:
-            sizes, bases, grams, counts = [], [], [], []
-            for value in texts:
-                found = (value.as_py() or "").encode().split()
-                numbers = np.fromiter((numbered.get(w, 0) for w in found), np.int64, len(found))
-                missed = sum(min(i, order - 1) for i in range(min(len(found), order)))
-                missed += max(len(found) - order, 0) * (order - 1)
-                gram, n = document_ngrams(numbers, order)
-                sizes.append(len(found))
-                bases.append(float(logs[numbers].sum()) + missed * math.log(BACKOFF))
-                grams.append(gram)
-                counts.append(n)
-            ends = pa.array(np.cumsum([0, *map(len, grams)]).astype(np.int32))
-            lists = [pa.ListArray.from_arrays(ends, pa.array(np.concatenate(x).astype(np.int64)))
-                     if x else pa.array([], pa.list_(pa.int64())) for x in (grams, counts)]
-            yield pa.StructArray.from_arrays(
-                [pa.array(sizes, pa.int64()), pa.array(bases, pa.float64()), *lists],
-                ["words", "base", "gram", "n"])
-
-    entries = ("concat(array(struct(-1 - row AS gram, 0L AS n, f.words AS words, f.base AS base)),"
-               " transform(arrays_zip(f.gram, f.n), g -> struct(g.gram AS gram, g.n AS n,"
-               " 0L AS words, 0D AS base)))")
-    return (df.withColumn("row", F.monotonically_increasing_id())
-            .withColumn("f", counted(F.col(text).cast("string")))
-            .selectExpr("row", "doc", f"inline({entries})"))
+    found = [np.empty(0, np.int64)]
+    for length in lengths:
+        last = len(numbers) - length + 1
+        if last <= 0:
+            continue
+        joined = np.zeros(last, dtype=np.int64)
+        whole = place[:last] == place[length - 1:]
+        for i in range(length):
+            joined = (joined << WORD_BITS) | numbers[i:last + i]
+            whole &= numbers[i:last + i] > 0
+        found.append((place[:last][whole] << 3 * WORD_BITS) | joined[whole])
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    return keys >> 3 * WORD_BITS, keys & ((1 << 3 * WORD_BITS) - 1), counts
+
+
+class Exploder:
+    """Turns documents (row, doc, text) into their n-grams, with the vocabulary broadcast."""
+
+    def __init__(self, df: DataFrame, words: list, total: int, order: int):
+        known = sum(count for _, count in words)
+        shares = [math.log(max(total - known, 1) / max(total, 1)),
+                  *(math.log(count / total) for _, count in words)]
+        self.df, self.order = df, order
+        self.shared = df.sparkSession.sparkContext.broadcast(
+            ({word.encode(): i + 1 for i, (word, _) in enumerate(words)}, np.array(shares)))
+
+    def rows(self, lengths: tuple, with_base: bool) -> DataFrame:
+        """Rows (row, doc, gram, n, words, base) for n-grams of these lengths.
+
+        With ``with_base``, every document has one more row, without an n-gram: its words
+        and ``base``, the score with every word backed off to its own share.
+        """
+        shared, order = self.shared, self.order
+        schema = StructType([*self.df.schema.fields[:2], *StructType.fromDDL(
+            "gram long, n long, words long, base double").fields])
+
+        def exploded(batch: pa.RecordBatch) -> pa.RecordBatch:
+            numbered, logs = shared.value
+            found = [(text.as_py() or "").encode().split() for text in batch.column(2)]
+            sizes = np.array([len(f) for f in found])
+            numbers = np.fromiter((numbered.get(w, 0) for f in found for w in f), np.int64)
+            place = np.repeat(np.arange(len(found)), sizes)
+            places, grams, counts = ngrams(numbers, place, lengths)
+            none = np.zeros(len(grams))
+            columns = [grams, counts, none, none]
+            if with_base:
+                # Words near the start have fewer words before them to back off from.
+                missed = sum(np.clip(sizes - i, 0, None) for i in range(1, order))
+                base = np.bincount(place, logs[numbers], len(found)) + missed * math.log(BACKOFF)
+                places = np.concatenate([np.arange(len(found)), places])
+                alone = -1 - batch.column(0).to_numpy() % (1 << 3 * WORD_BITS)
+                first = [alone, np.zeros(len(found)), sizes, base]
+                columns = [np.concatenate(pair) for pair in zip(first, columns)]
+            arrays = batch.select([0, 1]).take(pa.array(places)).columns
+            arrays += [pa.array(c.astype(kind)) for c, kind in zip(
+                columns, (np.int64, np.int64, np.int64, np.float64))]
+            return pa.RecordBatch.from_arrays(arrays, schema.names)
+
+        return map_slices(self.df, schema, exploded)
 
 
 def gains(counts: DataFrame, words: list, total: int) -> DataFrame:
@@ -120,19 +135,36 @@ def gains(counts: DataFrame, words: list, total: int) -> DataFrame:
              .join(of(pairs, "gram", "before"), "before").join(of(pairs, "gram", "end"), "end")
              .select("gram", (F.log("count") - F.col("before_log") - back
                               - F.col("end_log") + F.col("middle_log")).alias("gain")))
-    return two.union(three)
+    return stage(two.union(three), "gains")
 
 
 def score(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3,
           vocabulary: int = VOCABULARY) -> DataFrame:
-    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row."""
-    documents = df.select(F.col(key).alias("doc"), F.col(text).alias("text"))
+    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row.
+
+    Each length of n-gram is joined and summed in a query of its own, so the disks hold the
+    shuffle of one length at a time. Equal rows are summed together and divided again.
+    """
+    documents = df.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("doc"),
+                          F.col(text).cast("string").alias("text"))
     words, total = word_table(documents, size=vocabulary)
-    grams = _exploded(documents, words, total, "text", order)
-    counts = grams.where("gram > 0").groupBy("gram").agg(F.sum("n").alias("count"))
-    scored = (grams.join(gains(counts, words, total), "gram", "left")
-              .groupBy("row", "doc").agg(
-                  F.sum("words").alias("n_words"),
-                  F.sum(F.col("base") + F.col("n") * F.coalesce("gain", F.lit(0.0))).alias("log_score")))
-    return scored.select(F.col("doc").alias(key), "n_words", "log_score", F.when(
-        F.col("n_words") > 0, F.col("log_score") / F.col("n_words")).alias("mean_log_score"))
+    documents = Exploder(documents, words, total, order)
+    counted = documents.rows(tuple(range(2, order + 1)), with_base=False)
+    gain = gains(counted.groupBy("gram").agg(F.sum("n").alias("count")), words, total)
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("row", "doc").agg(
+            F.sum("words").alias("words"), F.sum("score").alias("score"),
+            F.sum("copies").alias("copies"))
+
+    longer = [stage(summed(documents.rows((length,), with_base=False).join(gain, "gram").selectExpr(
+        "row", "doc", "words", "n * gain AS score", "0L AS copies")), "scores")
+        for length in range(3, order + 1)]
+    scored = documents.rows((2,), with_base=True).join(gain, "gram", "left").selectExpr(
+        "row", "doc", "words", "base + n * coalesce(gain, 0D) AS score", "CAST(gram < 0 AS long) AS copies")
+    for part in longer:
+        scored = scored.union(part)
+    return (summed(scored).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+            .select(F.col("doc").alias(key), (F.col("words") / F.col("copies")).cast("long").alias("n_words"),
+                    (F.col("score") / F.col("copies")).alias("log_score"),
+                    F.when(F.col("words") > 0, F.col("score") / F.col("words")).alias("mean_log_score")))

@@ -17,6 +17,7 @@ probability is 0 everywhere; repeated rows get equal results.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -116,15 +117,17 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
     sample = (documents.select(key, F.col(text).cast("string").alias("text"))
               .join(F.broadcast(chosen[0].union(chosen[1])), key)
               .select(F.xxhash64(key).alias("turn"), "label", words("text").alias("words"))
-              .orderBy("turn").limit(2 * sample_rows).collect())
-    return fit_chain([set(r["words"]) for r in sample],
-                     np.array([r["label"] == 1 for r in sample], dtype=bool), kinds)
+              .orderBy("turn").limit(2 * sample_rows).toLocalIterator())
+    # Texts share most words; each is held once.
+    found = [({sys.intern(w) for w in r["words"]}, r["label"] == 1) for r in sample]
+    return fit_chain([words for words, _ in found],
+                     np.array([toxic for _, toxic in found], dtype=bool), kinds)
 
 
 def fit_chain(texts: list[set[str]], toxic: np.ndarray, kinds: dict[str, tuple]) -> ToxicityChain:
     if not len(texts):
-        return ToxicityChain({}, {name: np.array([-np.inf] * 1) for name in ()} | {
-            name: np.append(np.zeros(i), -np.inf) for i, name in enumerate((*kinds, TOXIC))})
+        return ToxicityChain({}, {name: np.append(np.zeros(i), -np.inf)
+                                  for i, name in enumerate((*kinds, TOXIC))})
     chain = ToxicityChain({w: i for i, w in enumerate(telling_words(texts, toxic))})
     rows = np.zeros((len(texts), len(chain.terms)))
     for row, words in zip(rows, texts):
@@ -155,8 +158,8 @@ def telling_words(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
         if LEAST_TEXTS <= count < total and 0 < positives < total:
             apart = inside[word] * total - count * positives
             value = apart * apart * total / (count * (total - count) * positives * (total - positives))
-            if value / total >= LEAST_CHI_SQUARED / total:
-                worth[word] = value / total
+            if value >= LEAST_CHI_SQUARED:
+                worth[word] = value
     return sorted(worth, key=lambda w: (-worth[w], w))[:MOST_TERMS]
 
 
