@@ -69,15 +69,15 @@ def features(text: str) -> np.ndarray:
 
 def fit_linear(rows: np.ndarray, positive: np.ndarray, penalty: float = 1e-3,
                steps: int = 150) -> np.ndarray:
-    """Weights (the last is the offset) of a linear SVM with squared hinge loss.
+    """Weights of a linear SVM with squared hinge loss; the last column of ``rows`` is 1.
 
     Accelerated gradient descent with equal total weight for both classes; the step follows
-    from the rows having length one.
+    from the other columns having length one.
     """
-    rows = np.hstack([rows, np.ones((len(rows), 1))])
-    target = np.where(positive, 1.0, -1.0)
-    share = np.where(positive, 0.5 / max(positive.sum(), 1), 0.5 / max((~positive).sum(), 1))
-    weights = ahead = np.zeros(rows.shape[1])
+    target = np.where(positive, 1.0, -1.0).astype(rows.dtype)
+    share = np.where(positive, 0.5 / max(positive.sum(), 1),
+                     0.5 / max((~positive).sum(), 1)).astype(rows.dtype)
+    weights = ahead = np.zeros(rows.shape[1], dtype=rows.dtype)
     for step in range(steps):
         slack = np.maximum(0.0, 1.0 - target * (rows @ ahead))
         gradient = penalty * ahead - 2.0 * rows.T @ (share * slack * target)
@@ -145,7 +145,9 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     if found.empty:
         return model
     names = found["language"].to_numpy(dtype=object)
-    table = np.stack(found["row"].to_numpy()).astype(np.float64)
+    table = np.ones((len(found), BUCKETS + 1), dtype=np.float32)
+    for place, row in enumerate(found.pop("row")):
+        table[place, :-1] = row
     for name in sorted(set(names)):
         model.families.setdefault(family_of(name), []).append(name)
     families = np.array([family_of(name) for name in names], dtype=object)
