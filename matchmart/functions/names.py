@@ -5,25 +5,22 @@ These run on schema metadata only (a list of names on the driver), never on rows
 
 from __future__ import annotations
 
-import re
-
-_NON_WORD = re.compile(r"[^\w]+", re.UNICODE)
-_CAMEL_BREAK = re.compile(r"([a-z0-9])([A-Z])")
-_UNDERSCORES = re.compile(r"_+")
-
-
 def snake_case(name: str) -> str:
-    """snake_case a column name.
+    """The words of a column name in lower case, joined by '_'.
 
-    Runs of characters other than letters, digits and '_' become '_'; '_' goes
-    between a lower-case ASCII letter or digit and an upper-case ASCII letter;
-    repeated '_' collapse; the result is lower-cased and edge '_' removed.
-    'Team ID' -> team_id, 'playerID' -> player_id, 'FG%' -> fg, 'Año' -> año.
+    Words are made of letters and digits; anything else separates them. A capital A-Z after
+    a small letter a-z or a digit begins a new word.
+    'Team ID' -> team_id, 'playerID' -> player_id, 'FG3M' -> fg3_m, 'FG%' -> fg, 'Año' -> año.
     """
-    out = _NON_WORD.sub("_", name)
-    out = _CAMEL_BREAK.sub(r"\1_\2", out)
-    out = _UNDERSCORES.sub("_", out)
-    return out.lower().strip("_")
+    words, before = [""], ""
+    for char in name:
+        begins = "A" <= char <= "Z" and ("a" <= before <= "z" or before.isdigit())
+        if begins or not char.isalnum():
+            words.append("")
+        if char.isalnum():
+            words[-1] += char
+        before = char
+    return "_".join(word.lower() for word in words if word)
 
 
 def snake_case_mapping(columns: list[str], table: str = "") -> list[tuple[str, str]]:

@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchmart.functions.text import nan_to_null
-from matchmart.operators.relational import filter_eligible
 from matchmart.operators.reshape import opponent_points
 from matchmart.operators.sequence import longest_true_runs
 
@@ -37,18 +36,34 @@ def latest_year(team_games: DataFrame) -> Column:
     return team_games.agg(F.max("year")).scalar()
 
 
+def filter_eligible(df: DataFrame, required: list[str], min_games: int) -> DataFrame:
+    """Rows with every ``required`` column present and strictly more than ``min_games`` games."""
+    return df.dropna(subset=required).filter(F.col("games") > min_games)
+
+
+def distinct_games(rows: DataFrame) -> DataFrame:
+    """(team_id, games): different non-NULL game ids per team.
+
+    Counted apart from the other metrics: a distinct count beside them would carry all
+    their partial results through a shuffle by team and game.
+    """
+    return rows.select("team_id", "game_id").distinct().groupBy("team_id").agg(
+        F.count("game_id").alias("games"))
+
+
 def _named(team_games: DataFrame) -> DataFrame:
     return team_games.filter(F.col("team_id").isNotNull())
 
 
 def team_metrics(team_games: DataFrame) -> DataFrame:
     """games (distinct game_id), winrate, ppg, fg_pct, tov per non-NULL team_id."""
-    return _named(team_games).groupBy("team_id").agg(
-        F.count_distinct("game_id").alias("games"),
+    rows = _named(team_games)
+    means = rows.groupBy("team_id").agg(
         F.avg(_win01()).alias("winrate"),
         F.avg("pts").alias("ppg"),
         F.avg("fg_pct").alias("fg_pct"),
         F.avg("tov").alias("tov"))
+    return distinct_games(rows).join(means, "team_id")
 
 
 def points_allowed(game: DataFrame) -> DataFrame:
@@ -109,7 +124,6 @@ def team_summary(game: DataFrame, team: DataFrame, years: int = RECENT_YEARS,
     scored = F.col("pts").isNotNull()
     win = F.when(scored, _win01())
     metrics = sides.filter(F.col("team_id").isNotNull()).groupBy("team_id").agg(
-        F.count_distinct(F.when(scored, F.col("game_id"))).alias("games"),
         F.avg(win).alias("winrate"),
         F.avg("pts").alias("ppg"),
         F.avg(F.when(scored, F.col("fg_pct"))).alias("fg_pct"),
@@ -119,7 +133,7 @@ def team_summary(game: DataFrame, team: DataFrame, years: int = RECENT_YEARS,
         F.stddev_samp(win).alias("win_std"),
         F.avg("opp_pts").alias("opp_pts"))
     names = team.select("team_id", "full_name", "abbreviation")
-    named = metrics.join(names, "team_id", "inner")
+    named = metrics.join(distinct_games(_named(played)), "team_id").join(names, "team_id")
     return (filter_eligible(named, ELIGIBILITY_REQUIRED, min_games)
             .select("team_id", "full_name", "abbreviation", "games", "winrate", "ppg",
                     "fg_pct", "tov", "opp_pts", "winrate_recent",
@@ -198,10 +212,16 @@ def pearson(x: Column, y: Column) -> Column:
     return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
 
 
+def age_winrate_pairs(summary: DataFrame, ages: DataFrame) -> DataFrame:
+    """(team_id, full_name, age, winrate) of the teams of ``summary`` that have both values."""
+    return (summary.join(ages.select("team_id", "age"), "team_id")
+            .filter(F.col("age").isNotNull() & F.col("winrate").isNotNull())
+            .select("team_id", "full_name", "age", "winrate"))
+
+
 def age_winrate_correlation(summary: DataFrame, ages: DataFrame) -> DataFrame:
-    pairs = (summary.select("team_id", "winrate").join(ages.select("team_id", "age"), "team_id")
-             .filter(F.col("age").isNotNull() & F.col("winrate").isNotNull())
-             .select(F.col("age").cast("double").alias("x"), F.col("winrate").alias("y")))
+    pairs = age_winrate_pairs(summary, ages).select(
+        F.col("age").cast("double").alias("x"), F.col("winrate").alias("y"))
     return pairs.agg(F.count(F.lit(1)).alias("teams"),
                      F.when(F.count(F.lit(1)) >= 2, pearson(F.col("x"), F.col("y")))
                      .alias("correlation"))

@@ -85,6 +85,25 @@ def drop_empty_rows(df: DataFrame) -> DataFrame:
     return df.filter(has_value(df))
 
 
+def restrict_columns(df: DataFrame, columns: list[str], keep_unfilled: bool = True) -> DataFrame:
+    """``columns`` (and the storage position) of the rows that hold any value.
+
+    The rows with a value in ``columns`` come from a scan of those alone. Rows that only hold
+    values elsewhere come from a second scan, whose filter on NULL columns is pushed down,
+    so it skips all stored blocks without such rows; ``keep_unfilled=False`` leaves them out.
+    """
+    kept = df.select(*[_q(c) for c in columns], *[c for c in df.columns if c in _POSITION])
+    filled = kept.filter(has_value(kept))
+    if not keep_unfilled:
+        return filled
+    types = _types(df)
+    unfilled = df.filter(~has_value(kept))
+    for c in columns:
+        if not isinstance(types[c], (DoubleType, FloatType)):
+            unfilled = unfilled.filter(_q(c).isNull())
+    return filled.unionByName(unfilled.filter(has_value(df)).select(*[_q(c) for c in kept.columns]))
+
+
 def normalize_null_tokens(df: DataFrame, tokens=text.NULL_TOKENS) -> DataFrame:
     """Trim every string column and turn missing-value tokens into NULL."""
     types = _types(df)
@@ -112,14 +131,17 @@ def coerce_date_columns(df: DataFrame, is_date=names.date_like) -> DataFrame:
         else _q(c) for c in df.columns])
 
 
-def clean_table(df: DataFrame, table: str = "") -> DataFrame:
+def clean_table(df: DataFrame, table: str = "", drop_empty: bool = True) -> DataFrame:
     """snake_case names, drop all-NULL rows, trim and null text tokens, type ids and dates.
 
     The token, id and date steps are fused into one projection after the row filter.
     Nothing is deduplicated: repeated rows stay repeated. Not idempotent in general,
-    since a row whose text was only tokens becomes all NULL after one pass.
+    since a row whose text was only tokens becomes all NULL after one pass. Callers that
+    have dropped empty rows already pass ``drop_empty=False``.
     """
-    out = drop_empty_rows(snake_case_columns(df, table))
+    out = snake_case_columns(df, table)
+    if drop_empty:
+        out = drop_empty_rows(out)
     types = _types(out)
     exprs = []
     for c in out.columns:

@@ -64,32 +64,3 @@ def pk_check(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
     return df.agg(F.lit(table).alias("table"), F.lit(label).alias("key_column"),
                   dup_rows_null_equal(cols).alias("dup_rows")
                   ).withColumn("ok", F.col("dup_rows") == 0)
-
-
-def fk_check(child: DataFrame, child_label: str, col: str, parent: DataFrame,
-             parent_label: str, key: str) -> DataFrame:
-    """(child, parent, unmatched, ok): child rows with NULL or unknown references."""
-    return (unmatched(child.select(col), col, parent, key)
-            .agg(F.lit(child_label).alias("child"), F.lit(parent_label).alias("parent"),
-                 F.count(F.lit(1)).alias("unmatched"))
-            .withColumn("ok", F.col("unmatched") == 0))
-
-
-def coverage(child: DataFrame, child_label: str, col: str, parent: DataFrame,
-             parent_label: str, key: str, minimum: float = 0.98) -> DataFrame:
-    """(child, parent, rows, matched, coverage, ok): share of rows whose key resolves."""
-    flagged = matched_flag(child.select(col), col, parent, key)
-    return (flagged.agg(F.lit(child_label).alias("child"), F.lit(parent_label).alias("parent"),
-                        F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("_matched")).alias("matched"))
-            .withColumn("coverage", F.try_divide(F.col("matched").cast("double"),
-                                                 F.col("rows").cast("double")))
-            .withColumn("ok", F.coalesce(F.col("coverage") >= minimum, F.lit(False))))
-
-
-def orphan_values(child: DataFrame, origin: str, col: str, parent: DataFrame,
-                  key: str) -> DataFrame:
-    """(origin, team_id, n): each unmatched value (NULL is one group) with its row count."""
-    return (unmatched(child.select(col), col, parent, key)
-            .groupBy(F.col(col).alias("team_id")).agg(F.count(F.lit(1)).alias("n"))
-            .select(F.lit(origin).alias("origin"), "team_id", "n"))

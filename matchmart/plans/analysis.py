@@ -17,15 +17,14 @@ from matchmart.operators.reshape import game_sides_long, team_games
 from matchmart.plans.tables import clean_table_from
 
 
-# Raw game columns the team metrics read. Every row those jobs keep holds a score or a
-# team id, so cleaning just these columns keeps the same rows and the scan reads only them.
+# Game columns the team metrics read. Every row those jobs keep holds a score or a team id.
 METRIC_GAME_COLUMNS = ["game_id", "game_date", "season_id", "team_id_home", "team_id_away",
                        "pts_home", "pts_away", "wl_home", "wl_away", "fg_pct_home",
                        "fg_pct_away", "tov_home", "tov_away"]
 
 
 def _game(spark, raw_dir, with_position=False, columns=METRIC_GAME_COLUMNS) -> DataFrame:
-    return clean_table_from(spark, raw_dir, "game", with_position, columns)
+    return clean_table_from(spark, raw_dir, "game", with_position, columns, keep_unfilled=False)
 
 
 def _team(spark, raw_dir) -> DataFrame:
@@ -97,6 +96,13 @@ def age_winrate_correlation_job(spark: SparkSession, raw_dir: str) -> DataFrame:
                                      A.team_age(team_games(game)))
 
 
+def age_winrate_pairs_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Years in the league and win rate of every eligible team."""
+    game = _game(spark, raw_dir)
+    return A.age_winrate_pairs(A.team_summary(game, _team(spark, raw_dir)),
+                               A.team_age(team_games(game)))
+
+
 def home_advantage_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return A.home_advantage(team_games_job(spark, raw_dir), _team(spark, raw_dir))
 
@@ -124,7 +130,8 @@ def longest_win_streaks_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def _warehouse_games(spark: SparkSession, raw_dir: str) -> DataFrame:
     from matchmart.plans.mart import prepare_sources
-    return prepare_sources(spark, raw_dir, ("game",))["game"]
+    return prepare_sources(spark, raw_dir, ("game",), staged=False,
+                           columns={"game": [*METRIC_GAME_COLUMNS, "season_type"]})["game"]
 
 
 def team_season_standings_job(spark: SparkSession, raw_dir: str) -> DataFrame:

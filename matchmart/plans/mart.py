@@ -34,14 +34,16 @@ def repair_game_team_keys(df: DataFrame, team: DataFrame) -> DataFrame:
 
 
 def prepare_sources(spark: SparkSession, raw_dir: str, tables=tuple(SOURCE_KEYS),
-                    dedupe: bool = True, staged: bool = True) -> dict[str, DataFrame]:
+                    dedupe: bool = True, staged: bool = True,
+                    columns: dict[str, list[str]] | None = None) -> dict[str, DataFrame]:
     """Clean tables as the warehouse build reads them (deduplicated, team 0, keys repaired).
 
     ``team`` is always included. With ``staged`` each prepared table is written once
     to the shared checkpoint folder, because dimensions, facts and the checks read
-    it again.
+    it again; jobs that read each once leave it out. ``columns`` limits the tables it names
+    to what the caller needs. Deduplication drops rows without a key in any case.
     """
-    clean = clean_tables(spark, raw_dir, tuple(tables) + ("team",), with_position=True)
+    clean = clean_tables(spark, raw_dir, tuple(tables) + ("team",), True, columns, not dedupe)
     out: dict[str, DataFrame] = {}
     for table, df in clean.items():
         if table in SOURCE_KEYS and dedupe:
@@ -105,7 +107,9 @@ def publish_mart(mart: Mart, root: str) -> dict[str, str]:
     violations; rules on source tables alone are reported, not blocking. Returns the
     path of each published table.
     """
-    checks = M.constraint_check(mart.tables())
+    # Every rule's result is kept beside the tables, also when they are refused.
+    path = versioned.write_version(M.constraint_check(mart.tables()), f"{root}/constraint_check")
+    checks = mart.dim_game.sparkSession.read.parquet(path)
     failing = checks.filter(F.col("published") & (F.col("violations") > 0)).collect()
     if failing:
         raise PublishRefused("; ".join(f"{r['rule']}={r['violations']}" for r in failing))
@@ -123,8 +127,25 @@ def publish_mart(mart: Mart, root: str) -> dict[str, str]:
 
 # ---------------------------------------------------------------- jobs
 
-def _summary(spark, raw_dir) -> DataFrame:
-    return clean_table_from(spark, raw_dir, "game_summary")
+DIMENSION_COLUMNS = ["game_id", "game_date_est", "game_status_id", "game_status_text"]
+# What the facts read of each source.
+FACT_SOURCE_COLUMNS = {
+    "game_summary": DIMENSION_COLUMNS,
+    "game": ["game_id", *(f"{c}_{side}" for side in ("home", "away") for c in (
+        "team_id", "team_abbreviation", "team_name", *M.FACT_MEASURES))],
+    "other_stats": ["game_id", *(f"{c}_{side}" for side in ("home", "away") for c in (
+        "team_id", "team_turnovers", "team_rebounds", "pts_off_to"))],
+}
+
+
+def _summary(spark, raw_dir, columns=DIMENSION_COLUMNS) -> DataFrame:
+    return clean_table_from(spark, raw_dir, "game_summary", columns=columns)
+
+
+def _fact_mart(spark, raw_dir, source: str) -> Mart:
+    """The facts of one source, which they read once; only the game dimension is staged."""
+    return build_mart(prepare_sources(spark, raw_dir, (source, "game_summary"), staged=False,
+                                      columns=FACT_SOURCE_COLUMNS))
 
 
 def dim_date_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -135,20 +156,16 @@ def dim_game_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return M.dim_game(_summary(spark, raw_dir))
 
 
-_GAME_FACT_SOURCES = ("game", "game_summary")
-
-
 def fact_game_team_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_mart(prepare_sources(spark, raw_dir, _GAME_FACT_SOURCES)).fact_game_team
+    return _fact_mart(spark, raw_dir, "game").fact_game_team
 
 
 def fact_other_stats_team_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    sources = prepare_sources(spark, raw_dir, ("other_stats", "game_summary"))
-    return build_mart(sources).fact_other_stats_team
+    return _fact_mart(spark, raw_dir, "other_stats").fact_other_stats_team
 
 
 def fact_game_team_with_win_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build_mart(prepare_sources(spark, raw_dir, _GAME_FACT_SOURCES)).fact_game_team_with_win
+    return _fact_mart(spark, raw_dir, "game").fact_game_team_with_win
 
 
 def fact_team_game_long_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -159,9 +176,11 @@ def fact_team_game_long_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def fact_grain_violations_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Grain check over the fact built from games as delivered (not deduplicated)."""
-    sources = prepare_sources(spark, raw_dir, ("game_summary",))
+    sources = prepare_sources(spark, raw_dir, ("game_summary",), staged=False,
+                              columns=FACT_SOURCE_COLUMNS)
     team = sources["team"]
-    game = stage(repair_game_team_keys(clean_table_from(spark, raw_dir, "game"), team), "game_all")
+    game = repair_game_team_keys(clean_table_from(
+        spark, raw_dir, "game", columns=FACT_SOURCE_COLUMNS["game"]), team)
     fact = M.fact_game_team(game, M.dim_game(sources["game_summary"]), team)
     return M.grain_violations(fact)
 
@@ -171,7 +190,7 @@ def negative_points_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def season_date_violations_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.season_date_violations(_summary(spark, raw_dir))
+    return M.season_date_violations(_summary(spark, raw_dir, ["game_id", "season", "game_date_est"]))
 
 
 def team_year_kpis_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -188,7 +207,8 @@ def orphan_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     Both key columns of a table are flagged against the team keys in one pass.
     """
     from matchmart.operators.quality import matched_flag
-    sources = prepare_sources(spark, raw_dir, ("game", "other_stats"), dedupe=False, staged=False)
+    sources = prepare_sources(spark, raw_dir, ("game", "other_stats"), dedupe=False, staged=False,
+                              columns=dict.fromkeys(("game", "other_stats"), GAME_TEAM_COLUMNS))
     team = sources["team"]
     parts = []
     for table, prefix in (("game", "gf"), ("other_stats", "os")):
@@ -205,11 +225,10 @@ def orphan_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, raw_dir: str, mart_root: str) -> DataFrame:
     """Audit, build, check and publish the warehouse under ``mart_root``.
 
-    Returns the published with-win fact, read back from the publication.
+    The key audit and the results of all rules are stored there as well. Returns the published with-win fact, read back from the publication.
     """
-    from matchmart.plans.quality import key_audit
-    audit = key_audit(clean_tables(spark, raw_dir, tuple(SOURCE_KEYS) + ("team",)))
-    audit.collect()
+    from matchmart.plans.quality import key_audit_report_job
+    versioned.write_version(key_audit_report_job(spark, raw_dir), f"{mart_root}/key_audit")
     paths = publish_mart(build_mart(prepare_sources(spark, raw_dir)), mart_root)
     return spark.read.parquet(paths["fact_game_team_with_win"])
 
@@ -218,6 +237,15 @@ def star_schema_build_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return star_schema_build(spark, raw_dir, work_dir(spark, "mart"))
 
 
+def player_career_span_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Seasons spanned by each player's latest profile, and whether its team is a known one."""
+    sources = prepare_sources(spark, raw_dir, ("common_player_info",), staged=False, columns={
+        "common_player_info": ["player_id", "from_year", "to_year", "team_id"]})
+    return sources["common_player_info"].select(
+        "player_id", "from_year", "to_year", (F.col("to_year") - F.col("from_year")).alias("span_years"),
+        "team_id", (F.col("team_id") != 0).alias("team_resolved"))
+
+
 def append_dimension(spark: SparkSession, path: str, source: DataFrame, key: str) -> int:
     """Append to the stored dimension at ``path`` only rows whose ``key`` is new.
 

@@ -39,47 +39,46 @@ def _union(parts):
     return reduce(DataFrame.unionByName, parts)
 
 
+def _key_columns(table: str) -> list[str]:
+    """The columns of a table that any check here looks at."""
+    named = [*ETL_PRIMARY_KEYS, *AUDIT_KEYS, *TEAM_KEY_ORIGINS,
+             *((child, column) for child, column, _, _ in (*ETL_FOREIGN_KEYS, *COVERAGE_KEYS))]
+    return list(dict.fromkeys(column for t, column in named if t == table))
+
+
 def _clean(spark, raw_dir):
-    return clean_tables(spark, raw_dir, _KEYED)
+    return clean_tables(spark, raw_dir, _KEYED, columns={t: _key_columns(t) for t in _KEYED})
 
 
 def pk_duplicate_check(tables: dict[str, DataFrame]) -> DataFrame:
     return _union([Q.pk_check(tables[t], t, [c]) for t, c in ETL_PRIMARY_KEYS])
 
 
-def _reference_counts(tables: dict[str, DataFrame], refs) -> dict[tuple, DataFrame]:
-    """Per child table, one pass: rows, matched and unmatched counts of each reference.
+def _reference_counts(tables: dict[str, DataFrame], refs) -> DataFrame:
+    """(child, parent, rows, matched, unmatched) of each reference; every child is read once.
 
-    ``refs`` lists (child, column, parent, key). The child's reference columns are
-    flagged by left joins against the distinct parent keys and counted by one
-    aggregate, so a child with several references is read once.
+    ``refs`` lists (child, column, parent, key). A child's reference columns are flagged by
+    left joins against the distinct parent keys, and one aggregate counts them all.
     """
-    by_child: dict[str, list] = {}
-    for child, col, parent, key in refs:
-        by_child.setdefault(child, []).append((col, parent, key))
-    out = {}
-    for child, items in by_child.items():
-        cols = list(dict.fromkeys(c for c, _, _ in items))
-        df = tables[child].select(*cols)
-        aggs = [F.count(F.lit(1)).alias("rows")]
+    parts = []
+    for child in dict.fromkeys(r[0] for r in refs):
+        items = [r[1:] for r in refs if r[0] == child]
+        df = tables[child].select(*dict.fromkeys(c for c, _, _ in items))
         for i, (col, parent, key) in enumerate(items):
             df = Q.matched_flag(df, col, tables[parent], key, f"_m{i}")
-            aggs += [F.count_if(F.col(f"_m{i}")).alias(f"matched{i}"),
-                     F.count_if(~F.col(f"_m{i}")).alias(f"unmatched{i}")]
-        wide = df.agg(*aggs)
-        for i, (col, parent, key) in enumerate(items):
-            out[(child, col, parent, key)] = wide.select(
-                F.lit(f"{child}.{col}").alias("child"), F.lit(f"{parent}.{key}").alias("parent"),
-                "rows", F.col(f"matched{i}").alias("matched"),
-                F.col(f"unmatched{i}").alias("unmatched"))
-    return out
+        wide = df.agg(F.count(F.lit(1)).alias("rows"),
+                      *[F.count_if(f"_m{i}").alias(f"_n{i}") for i in range(len(items))])
+        parts.append(wide.select(F.inline(F.array(*[
+            F.struct(F.lit(f"{child}.{col}").alias("child"), F.lit(f"{parent}.{key}").alias("parent"),
+                     F.col("rows"), F.col(f"_n{i}").alias("matched"),
+                     (F.col("rows") - F.col(f"_n{i}")).alias("unmatched"))
+            for i, (col, parent, key) in enumerate(items)]))))
+    return _union(parts)
 
 
 def fk_orphan_check(tables: dict[str, DataFrame]) -> DataFrame:
-    counts = _reference_counts(tables, ETL_FOREIGN_KEYS)
-    return _union([counts[r].select("child", "parent", "unmatched",
-                                    (F.col("unmatched") == 0).alias("ok"))
-                   for r in ETL_FOREIGN_KEYS])
+    return _reference_counts(tables, ETL_FOREIGN_KEYS).select(
+        "child", "parent", "unmatched", (F.col("unmatched") == 0).alias("ok"))
 
 
 def audit_duplicate_keys(tables: dict[str, DataFrame]) -> DataFrame:
@@ -111,12 +110,10 @@ def orphan_key_report(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def fk_coverage(tables: dict[str, DataFrame], minimum: float = 0.98) -> DataFrame:
-    counts = _reference_counts(tables, COVERAGE_KEYS)
-    coverage = F.try_divide(F.col("matched").cast("double"), F.col("rows").cast("double"))
-    return _union([counts[r].select("child", "parent", "rows", "matched",
-                                    coverage.alias("coverage"),
-                                    F.coalesce(coverage >= minimum, F.lit(False)).alias("ok"))
-                   for r in COVERAGE_KEYS])
+    share = F.try_divide(F.col("matched").cast("double"), F.col("rows").cast("double"))
+    return _reference_counts(tables, COVERAGE_KEYS).select(
+        "child", "parent", "rows", "matched", share.alias("coverage"),
+        F.coalesce(share >= minimum, F.lit(False)).alias("ok"))
 
 
 def key_audit(tables: dict[str, DataFrame]) -> DataFrame:

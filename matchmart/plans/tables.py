@@ -4,32 +4,38 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.operators.cleaning import canonicalize_id_names, clean_table, normalize_player_info
+from matchmart.functions.names import canonical_key_name, snake_case
+from matchmart.operators.cleaning import (canonicalize_id_names, clean_table, data_columns,
+                                          normalize_player_info, restrict_columns)
 from matchmart.sources.raw import RAW_TABLES, read_table
 
 
-def clean(df: DataFrame, table: str) -> DataFrame:
+def clean(df: DataFrame, table: str, drop_empty: bool = True) -> DataFrame:
     """Clean one raw table, rename its keys, and fix it if it holds player profiles."""
-    out = canonicalize_id_names(clean_table(df, table), table)
+    out = canonicalize_id_names(clean_table(df, table, drop_empty), table)
     if table == "common_player_info":
         out = normalize_player_info(out, add_height_inches=False)
     return out
 
 
-def clean_table_from(spark: SparkSession, raw_dir: str, table: str,
-                     with_position: bool = False, columns: list[str] | None = None) -> DataFrame:
-    """The clean table; ``columns`` restricts it to those raw columns before cleaning.
+def clean_table_from(spark: SparkSession, raw_dir: str, table: str, with_position: bool = False,
+                     columns: list[str] | None = None, keep_unfilled: bool = True) -> DataFrame:
+    """The clean table; with ``columns`` (clean names) only those are read and returned.
 
-    With ``columns`` the empty-row rule looks at those columns only, so the scan reads
-    nothing else. Callers use it when every row they keep must hold a value in one
-    of those columns, which makes the two rules keep the same rows.
+    The rows are the same either way. Callers that have no use for rows with NULL in all
+    of ``columns`` pass ``keep_unfilled=False``, which saves the search for them.
     """
     raw = read_table(spark, raw_dir, table, with_position)
-    if columns:
-        raw = raw.select(*columns, *[c for c in raw.columns if c.startswith("_source_")])
-    return clean(raw, table)
-
-
-def clean_tables(spark: SparkSession, raw_dir: str, tables=RAW_TABLES,
-                 with_position: bool = False) -> dict[str, DataFrame]:
-    return {t: clean_table_from(spark, raw_dir, t, with_position) for t in tables}
+    if columns is None:
+        return clean(raw, table)
+    stored = {canonical_key_name(snake_case(c), table): c for c in data_columns(raw)}
+    return clean(restrict_columns(raw, [stored[c] for c in columns], keep_unfilled), table,
+                 drop_empty=False)
+
+
+def clean_tables(spark: SparkSession, raw_dir: str, tables=RAW_TABLES, with_position: bool = False,
+                 columns: dict[str, list[str]] | None = None,
+                 keep_unfilled: bool = True) -> dict[str, DataFrame]:
+    """Clean tables by name; ``columns`` limits the tables it names to those columns."""
+    return {t: clean_table_from(spark, raw_dir, t, with_position, (columns or {}).get(t), keep_unfilled)
+            for t in tables}

@@ -29,35 +29,7 @@ def read_table(spark: SparkSession, folder: str, table: str,
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
                        F.col("_metadata.row_index").alias(SOURCE_ROW))
-    return spread_narrow_input(df, table_path(folder, table))
-
-
-# Stored size from which a narrow scan is worth spreading over all cores.
-SPREAD_MIN_BYTES = 1 << 20
-
-
-def stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.getContentSummary(hpath).getLength()
-
-
-def spread_narrow_input(df: DataFrame, path: str | None = None) -> DataFrame:
-    """Spread a scan that yields fewer partitions than the cluster has cores.
-
-    A table stored as one row group is read by a single task; a round-robin
-    repartition lets the (CPU-bound) cleaning use every core. Tiny tables (under
-    ``SPREAD_MIN_BYTES`` stored) are not worth the shuffle, and large inputs already
-    split into many partitions are returned unchanged, so no shuffle is added at scale.
-    """
-    spark = df.sparkSession
-    if path is not None and stored_bytes(spark, path) < SPREAD_MIN_BYTES:
-        return df
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 > cores:
-        return df
-    return df.repartition(cores)
+    return df
 
 
 def read_tables(spark: SparkSession, folder: str, tables=RAW_TABLES,

@@ -35,12 +35,14 @@ def released_shuffles(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_RELEASE, before)
 
 
-def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
+def stage(df: DataFrame, name: str, bucket_by: str | None = None,
+          buckets: int | None = None) -> DataFrame:
     """Write ``df`` as Parquet below the shared checkpoint folder and return the re-read table.
 
     With ``bucket_by`` the table is written bucketed on that key and registered in the
     session catalog, so later joins and aggregations on the key read it already
-    partitioned instead of shuffling it again.
+    partitioned instead of shuffling it again. There are ``buckets`` of them, by default
+    one per shuffle partition; rows are arranged by bucket first, so each is one file.
     """
     spark = df.sparkSession
     path = work_dir(spark, "stage", name)
@@ -48,13 +50,10 @@ def stage(df: DataFrame, name: str, bucket_by: str | None = None) -> DataFrame:
         with released_shuffles(spark):
             df.write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
-    # One bucket per shuffle partition, but no more than a few per core: tiny tables
-    # in a session sized for large ones would otherwise become hundreds of files.
-    buckets = min(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                  4 * spark.sparkContext.defaultParallelism)
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "matchmart_stage_" + path.rstrip("/").rsplit("/", 1)[-1] + "_" + name
     with released_shuffles(spark):
-        (df.write.mode("overwrite").format("parquet").option("path", path)
+        (df.repartition(buckets, bucket_by).write.mode("overwrite").format("parquet").option("path", path)
          .bucketBy(buckets, bucket_by).saveAsTable(table))
     return spark.table(table)
 

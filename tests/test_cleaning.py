@@ -153,17 +153,13 @@ def test_snake_case_report_over_frames(spark):
     assert C.empty_rows_report({"t": df}).select(F.col("rows_after")).first()[0] == 1
 
 
-def test_relational_helpers(spark):
-    from matchmart.operators import relational as R
-    df = spark.createDataFrame([(1, 2020, 12, "a"), (2, 2013, 11, None), (3, 2012, 10, "c"),
-                                (4, None, 50, "d")], "k bigint, year int, games bigint, name string")
-    assert [r.k for r in R.sort_rows(df, ["year"]).collect()] == [3, 2, 1, 4]
-    assert [r.k for r in R.sort_rows(df, ["year"], descending=True).collect()] == [1, 2, 3, 4]
-    assert sorted(r.k for r in R.filter_recent_years(df, 7).collect()) == [1, 2]
-    assert sorted(r.k for r in R.filter_eligible(df, ["name"], 10).collect()) == [1, 4]
-    assert [r.k for r in R.preview(df, 2, [F.col("k").desc()]).collect()] == [4, 3]
-    other = spark.createDataFrame([(1, "x"), (9, "y")], "k bigint, extra string")
-    assert R.enrich_left(df, other, "k").count() == 4
-    assert R.align_outer(df, other, "k").count() == 5
-    assert sorted(r.year for r in R.distinct_values(df, "year").collect()) == [2012, 2013, 2020]
-    assert R.union_reports([df.select("k"), other.select("k", "extra")]).count() == 6
+def test_restricted_columns_keep_the_same_rows(spark, scratch):
+    df = spark.createDataFrame([(1, "a", None), (None, "b", None), (None, None, float("nan")),
+                                (None, None, None), (None, None, 2.0), (3, None, None)],
+                               "k bigint, name string, d double")
+    df.write.parquet(f"{scratch}/t")
+    df = spark.read.parquet(f"{scratch}/t")
+    keys = [r.k for r in C.restrict_columns(df, ["k"]).collect()]
+    assert sorted(keys, key=str) == [1, 3, None, None]
+    assert C.restrict_columns(df, ["d"]).count() == C.drop_empty_rows(df).count()
+    assert C.restrict_columns(df, ["k"], keep_unfilled=False).count() == 2

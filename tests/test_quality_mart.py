@@ -20,14 +20,12 @@ def test_duplicate_counts_null_semantics(spark):
     assert missing.dup_rows is None and missing.ok is False
 
 
-def test_orphans_and_coverage(spark):
-    child = spark.createDataFrame([(1,), (2,), (2,), (None,)], "c bigint")
-    parent = spark.createDataFrame([(1,), (None,)], "p bigint")
-    assert Q.fk_check(child, "child.c", "c", parent, "parent.p", "p").first().unmatched == 3
-    cov = Q.coverage(child, "child.c", "c", parent, "parent.p", "p").first()
-    assert (cov.rows, cov.matched, cov.coverage, cov.ok) == (4, 1, 0.25, False)
-    groups = {(r.team_id, r.n) for r in Q.orphan_values(child, "o", "c", parent, "p").collect()}
-    assert groups == {(2, 2), (None, 1)}
+def test_references_are_counted_per_child(spark):
+    from matchmart.plans.quality import _reference_counts
+    tables = {"c": spark.createDataFrame([(1, 2), (2, 1), (2, None), (None, 1)], "a bigint, b bigint"),
+              "p": spark.createDataFrame([(1,), (None,)], "id bigint")}
+    rows = _reference_counts(tables, [("c", "a", "p", "id"), ("c", "b", "p", "id")]).collect()
+    assert [(r.child, r.rows, r.matched, r.unmatched) for r in rows] == [("c.a", 4, 1, 3), ("c.b", 4, 2, 2)]
 
 
 def test_dim_date_example(spark):
