@@ -2,15 +2,15 @@
 
 Known forms are assignments to names such as ``password``, access key ids and long hex
 strings. Every other unbroken string of ``MIN_LENGTH`` or more key characters is tested:
-its encoding is inferred (hexadecimal, base32 or base64), and three tests ask how unlikely
-ordinary text is to look so random,
+its encoding is inferred (hexadecimal, base32 or base64), and three tests compare it with
+ordinary text and with random strings:
 
 * a chi-squared test of how evenly the encoding's alphabet is used,
 * a runs test of how often letters, capitals and digits take turns,
-* a serial-correlation test of neighbouring characters.
+* a serial-correlation test, which rules out counted and repeated strings.
 
-Their joint p-value decides, under false-discovery control over the strings of all
-documents. Strings are judged among others of like length, since short ones offer less
+The joint p-value of the first two, of text looking so random, decides under false-discovery
+control over the strings of all documents. Strings are judged among others of like length, since short ones offer less
 evidence and are more frequent.
 
 Defined results: NULL counts as an empty text, which has no spans; repeated rows get equal
@@ -50,11 +50,11 @@ ENCODINGS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/-_",
 )
 # How ordinary text differs from random strings: its letters' distance from even use (the
-# chi-squared distance per character), how often it changes the kind of character, and the
-# correlation of neighbours in counted or repeated strings.
+# chi-squared distance per character), and how often it changes the kind of character.
 TEXT_DISTANCE = {16: 0.6, 32: 1.1, 66: 3.2}
 TEXT_CHANGES = 0.2
-TEXT_CORRELATION = 0.6
+# Neighbours in random strings correlate by fewer standard errors than this.
+MOST_CORRELATION = 3.0
 
 
 def _upper_tail(z: float) -> float:
@@ -83,12 +83,12 @@ def text_p_value(string: str) -> float:
     total = sum((p - mean) ** 2 for p in places)
     serial = sum((a - mean) * (b - mean) for a, b in zip(places, places[1:]))
     correlation = min(abs(serial / total), 0.999) if total else 0.999
-    independent = _upper_tail((math.atanh(TEXT_CORRELATION) - math.atanh(correlation))
-                              * math.sqrt(size - 3))
+    if math.atanh(correlation) * math.sqrt(size - 3) > MOST_CORRELATION:
+        return 1.0
 
-    # Fisher's method for three p-values: chi-squared with six degrees of freedom.
-    half = -sum(math.log(max(p, 1e-300)) for p in (uniform, runs, independent))
-    return math.exp(-half) * (1 + half + half * half / 2)
+    # Fisher's method for two p-values: chi-squared with four degrees of freedom.
+    half = -math.log(max(uniform, 1e-300)) - math.log(max(runs, 1e-300))
+    return math.exp(-half) * (1 + half)
 
 
 def known_spans(text: str) -> list[tuple[int, int, int]]:
