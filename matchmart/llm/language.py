@@ -133,11 +133,10 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
         drawn |= (F.col("language") == name) & (F.col("turn") < most)
     rows = rows.where(drawn).limit(2 * per_language * max(len(sizes), 1))
 
-    @F.arrow_udf("array<float>")
+    @F.arrow_udf("binary")
     def vector(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array([features(t.as_py()).astype(np.float32) for t in texts],
-                           pa.list_(pa.float32()))
+            yield pa.array([features(t.as_py()).astype("<f4").tobytes() for t in texts], pa.binary())
 
     found = rows.select("language", "turn", vector("text").alias("row")).toPandas()
     found = found.sort_values(["language", "turn"]).groupby("language").head(per_language)
@@ -147,7 +146,7 @@ def fit(labelled: DataFrame, text: str = "text", language: str = "lang", key: st
     names = found["language"].to_numpy(dtype=object)
     table = np.ones((len(found), BUCKETS + 1), dtype=np.float32)
     for place, row in enumerate(found.pop("row")):
-        table[place, :-1] = row
+        table[place, :-1] = np.frombuffer(row, dtype="<f4")
     for name in sorted(set(names)):
         model.families.setdefault(family_of(name), []).append(name)
     families = np.array([family_of(name) for name in names], dtype=object)
