@@ -1,18 +1,22 @@
 """Publish the warehouse into a catalog namespace: dimension tables and fact views.
 
-Dimension tables are created when absent and then overwritten with the new rows;
-the fact views are replaced. Views read repaired source tables published beside
+Publication passes the same rules as the versioned warehouse. Dimension tables are created
+when absent; then days are appended, games are merged by their id, and teams are replaced,
+so earlier days and games stay. The fact views are replaced. Views read repaired source tables published beside
 the dimensions (``src_game``, ``src_other_stats``), so the view text is the whole
 fact definition and the catalog alone can answer the facts.
 """
 
 from __future__ import annotations
 
+from zlib import crc32
+
 from pyspark.sql import DataFrame, SparkSession
 
-from matchmart.operators.mart import FACT_MEASURES
-from matchmart.plans.mart import build_mart, prepare_sources
+from matchmart.operators.mart import FACT_MEASURES, append_missing, merge_upsert
+from matchmart.plans.mart import build_mart, prepare_sources, refuse_violations
 from matchmart.session import work_dir
+from matchmart.sources.stage import stage
 
 DEFAULT_NAMESPACE = "matchmart_mart"
 DIMENSION_TABLES = ("team", "dim_date", "dim_game")
@@ -53,25 +57,40 @@ def fact_other_stats_view_sql(ns: str) -> str:
 
 
 def _save_table(spark: SparkSession, df: DataFrame, ns: str, name: str, location: str) -> None:
-    """Create ``ns.name`` if absent (at ``location``), then overwrite its rows."""
+    """Create ``ns.name`` if absent (at ``location``), then store ``df`` in it.
+
+    ``dim_date`` gets the days it lacks; ``dim_game`` keeps games that ``df`` lacks; other
+    tables are replaced.
+    """
     full = f"{ns}.{name}"
     if not spark.catalog.tableExists(full):
-        df.limit(0).write.format("parquet").option("path", f"{location}/{name}").saveAsTable(full)
-    df.write.insertInto(full, overwrite=True)
+        df.write.format("parquet").option("path", f"{location}/{name}").saveAsTable(full)
+    elif name == "dim_date":
+        new = stage(append_missing(spark.table(full), df, "date_key"), "new_days")
+        new.select(*spark.table(full).columns).write.insertInto(full)
+    else:
+        if name == "dim_game":
+            df = stage(merge_upsert(spark.table(full), df, "game_id"), "merged_games")
+        df.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
 
 
 def publish_mart_catalog(spark: SparkSession, raw_dir: str, location: str,
                          namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Build the warehouse from ``raw_dir`` and publish it under ``namespace``.
 
+    Raises ``PublishRefused``, leaving the namespace as it was, when a rule is broken.
     Returns (name, kind, rows) for each published dimension table and fact view.
     """
     mart = build_mart(prepare_sources(spark, raw_dir))
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
-    tables = {"team": mart.sources["team"], "dim_date": mart.dim_date, "dim_game": mart.dim_game,
-              "src_game": mart.sources["game"], "src_other_stats": mart.sources["other_stats"]}
-    for name, df in tables.items():
-        _save_table(spark, df, namespace, name, location)
+    try:
+        refuse_violations(mart, f"{location}/checks")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")
+        tables = {"team": mart.sources["team"], "dim_date": mart.dim_date, "dim_game": mart.dim_game,
+                  "src_game": mart.sources["game"], "src_other_stats": mart.sources["other_stats"]}
+        for name, df in tables.items():
+            _save_table(spark, df, namespace, name, location)
+    finally:
+        mart.release()
     views = {"fact_game_team": fact_game_team_view_sql(namespace),
              "fact_other_stats_team": fact_other_stats_view_sql(namespace),
              "fact_game_team_with_win": fact_game_team_view_sql(namespace, with_win=True)}
@@ -83,4 +102,6 @@ def publish_mart_catalog(spark: SparkSession, raw_dir: str, location: str,
 
 
 def publish_mart_catalog_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return publish_mart_catalog(spark, raw_dir, work_dir(spark, "catalog"))
+    """Publish the league of ``raw_dir`` under a namespace of its own."""
+    namespace = f"{DEFAULT_NAMESPACE}_{crc32(raw_dir.rstrip('/').encode()):08x}"
+    return publish_mart_catalog(spark, raw_dir, work_dir(spark, "catalog"), namespace)

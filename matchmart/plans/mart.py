@@ -20,7 +20,7 @@ from matchmart.plans.tables import clean_table_from, clean_tables
 from matchmart.session import work_dir
 from matchmart.sources import versioned
 from matchmart.sources.raw import drop_position
-from matchmart.sources.stage import stage, stage_all
+from matchmart.sources.stage import drop_staged, stage, stage_all
 
 # Natural key of each keyed source table.
 SOURCE_KEYS = {"game": "game_id", "game_summary": "game_id", "other_stats": "game_id",
@@ -74,6 +74,10 @@ class Mart:
     fact_other_stats_team: DataFrame
     fact_game_team_with_win: DataFrame
 
+    def release(self) -> None:
+        """Remove the staged tables behind this warehouse, once its results are stored."""
+        drop_staged(*self.sources.values(), self.dim_game)
+
     def tables(self) -> dict[str, DataFrame]:
         return {**self.sources, "dim_date": self.dim_date, "dim_game": self.dim_game,
                 "fact_game_team": self.fact_game_team}
@@ -100,19 +104,25 @@ def build_mart(sources: dict[str, DataFrame], staged: bool = True) -> Mart:
                                  if game else None))
 
 
-def publish_mart(mart: Mart, root: str) -> dict[str, str]:
-    """Check the rules, then write every published table as a new version under ``root``.
+def refuse_violations(mart: Mart, root: str) -> None:
+    """Raise ``PublishRefused`` when a rule on a published table has violations.
 
-    Raises ``PublishRefused`` (writing nothing) when a rule on a published table has
-    violations; rules on source tables alone are reported, not blocking. Returns the
-    path of each published table.
+    Rules on source tables alone are reported, not blocking. Every rule's result is stored
+    under ``root``, also when the tables are refused.
     """
-    # Every rule's result is kept beside the tables, also when they are refused.
     path = versioned.write_version(M.constraint_check(mart.tables()), f"{root}/constraint_check")
     checks = mart.dim_game.sparkSession.read.parquet(path)
     failing = checks.filter(F.col("published") & (F.col("violations") > 0)).collect()
     if failing:
-        raise PublishRefused("; ".join(f"{r['rule']}={r['violations']}" for r in failing))
+        raise M.PublishRefused("; ".join(f"{r['rule']}={r['violations']}" for r in failing))
+
+
+def publish_mart(mart: Mart, root: str) -> dict[str, str]:
+    """Check the rules, then write every published table as a new version under ``root``.
+
+    Refused tables are not written. Returns the path of each published table.
+    """
+    refuse_violations(mart, root)
     outputs = {"team": mart.sources["team"], "dim_date": mart.dim_date, "dim_game": mart.dim_game,
                "fact_game_team": mart.fact_game_team,
                "fact_other_stats_team": mart.fact_other_stats_team,
@@ -225,11 +235,16 @@ def orphan_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 def star_schema_build(spark: SparkSession, raw_dir: str, mart_root: str) -> DataFrame:
     """Audit, build, check and publish the warehouse under ``mart_root``.
 
-    The key audit and the results of all rules are stored there as well. Returns the published with-win fact, read back from the publication.
+    The key audit and the results of all rules are stored there as well. Returns the
+    published with-win fact, read back from the publication.
     """
     from matchmart.plans.quality import key_audit_report_job
     versioned.write_version(key_audit_report_job(spark, raw_dir), f"{mart_root}/key_audit")
-    paths = publish_mart(build_mart(prepare_sources(spark, raw_dir)), mart_root)
+    mart = build_mart(prepare_sources(spark, raw_dir))
+    try:
+        paths = publish_mart(mart, mart_root)
+    finally:
+        mart.release()
     return spark.read.parquet(paths["fact_game_team_with_win"])
 
 

@@ -12,12 +12,16 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.session import work_dir
+from matchmart.sources.versioned import delete_folder
 
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folder and catalog table (if any) of each staged table of this process.
+_STAGED: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
 
 
 @contextmanager
@@ -49,13 +53,27 @@ def stage(df: DataFrame, name: str, bucket_by: str | None = None,
     if bucket_by is None:
         with released_shuffles(spark):
             df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+        staged = spark.read.parquet(path)
+        _STAGED[staged] = (path, None)
+        return staged
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = "matchmart_stage_" + path.rstrip("/").rsplit("/", 1)[-1] + "_" + name
     with released_shuffles(spark):
         (df.repartition(buckets, bucket_by).write.mode("overwrite").format("parquet").option("path", path)
          .bucketBy(buckets, bucket_by).saveAsTable(table))
-    return spark.table(table)
+    staged = spark.table(table)
+    _STAGED[staged] = (path, table)
+    return staged
+
+
+def drop_staged(*tables: DataFrame) -> None:
+    """Remove staged tables that nothing reads any more; other DataFrames are left alone."""
+    for df in tables:
+        path, table = _STAGED.pop(df, (None, None))
+        if table:
+            df.sparkSession.sql(f"DROP TABLE IF EXISTS {table}")
+        if path:
+            delete_folder(df.sparkSession, path)
 
 
 def stage_all(tables: dict[str, DataFrame], prefix: str = "", parallel: int = 4,
