@@ -124,19 +124,27 @@ def profile_nulls(df: DataFrame, table: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric summaries
 
-def _moments(df: DataFrame, table: str, cols: list[str]) -> DataFrame:
-    """(table, column, n, mean, std, min, max, missing_pct) from one aggregate pass."""
+def _moments(df: DataFrame, table: str, cols: list[str], accuracy: int | None = None) -> DataFrame:
+    """(table, column, n, mean, std, min, max, missing_pct) from one aggregate pass.
+
+    With ``accuracy`` the same pass keeps a sketch per column that gives q25, q50 and q75.
+    """
     aggs = [F.count(F.lit(1)).alias("_rows")]
+    quartiles = {f"q{int(p * 100)}": k for k, p in enumerate(QUARTILES)} if accuracy else {}
     for i, c in enumerate(cols):
         v = _value_sql(df, c)
         aggs += [F.expr(f"count({v}) AS n{i}"), F.expr(f"avg({v}) AS mean{i}"),
                  F.expr(f"stddev_samp({v}) AS std{i}"), F.expr(f"min({v}) AS min{i}"),
                  F.expr(f"max({v}) AS max{i}")]
+        if accuracy:
+            aggs.append(F.expr(f"percentile_approx({v}, array({', '.join(map(str, QUARTILES))}),"
+                               f" {accuracy}) AS p{i}"))
     wide = df.agg(*aggs)
     return wide.select(_inline_sql([
         {"table": sql_string(table), "column": sql_string(c), "n": f"n{i}", "mean": f"mean{i}",
          "std": f"std{i}", "min": f"min{i}", "max": f"max{i}",
-         "missing_pct": f"try_divide((_rows - n{i}) * 100.0, CAST(_rows AS DOUBLE))"}
+         "missing_pct": f"try_divide((_rows - n{i}) * 100.0, CAST(_rows AS DOUBLE))",
+         **{name: f"p{i}[{k}]" for name, k in quartiles.items()}}
         for i, c in enumerate(cols)]))
 
 
@@ -220,15 +228,7 @@ def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 1000) -> D
     cols = numeric_columns(df)
     if not cols:
         return None
-    aggs = [F.percentile_approx(_value(df, c), list(QUARTILES), accuracy).alias(f"p{i}")
-            for i, c in enumerate(cols)]
-    wide = df.agg(*aggs)
-    quart = wide.select(F.inline(F.array(*[
-        F.struct(F.lit(table).alias("table"), F.lit(c).alias("column"),
-                 F.col(f"p{i}")[0].alias("q25"), F.col(f"p{i}")[1].alias("q50"),
-                 F.col(f"p{i}")[2].alias("q75")) for i, c in enumerate(cols)])))
-    return _moments(df, table, cols).join(quart, ["table", "column"], "left").select(
-        *NUMERIC_PROFILE)
+    return _moments(df, table, cols, accuracy).select(*NUMERIC_PROFILE)
 
 
 # ---------------------------------------------------------------- histograms

@@ -1,9 +1,9 @@
 """Analysis jobs over a raw folder: team metrics, composite score and business questions.
 
 Each job takes (spark, raw_dir) and returns a lazy DataFrame. The analysis reads the
-clean game table as delivered (not deduplicated, keys not repaired), as the notebook
-analysis reads them; the streak, standings and head-to-head questions use games
-reduced to one row per game (and, for standings and head-to-head, repaired team keys).
+clean game table as delivered (not deduplicated, keys not repaired); the streak, standings
+and head-to-head questions use games reduced to one row per game (and, for standings and
+head-to-head, repaired team keys).
 """
 
 from __future__ import annotations

@@ -168,6 +168,13 @@ FROM summary ORDER BY rank LIMIT 10"""
 EFFICIENCY_PROXIES_SQL = "WITH" + _SUMMARY + r"""
 SELECT team_id, full_name, fg_pct - tov / 100 AS off_eff, -opp_pts AS def_eff FROM summary"""
 
+AGE_WINRATE_PAIRS_SQL = "WITH" + _SUMMARY + r""",
+ages AS (
+  SELECT team_id, (SELECT y FROM latest) - min(year) AS age FROM team_games
+  WHERE team_id IS NOT NULL GROUP BY team_id HAVING min(year) IS NOT NULL)
+SELECT team_id, s.full_name, a.age, s.winrate FROM summary s JOIN ages a USING (team_id)
+WHERE a.age IS NOT NULL AND s.winrate IS NOT NULL"""
+
 AGE_WINRATE_CORRELATION_SQL = "WITH" + _SUMMARY + r""",
 ages AS (
   SELECT team_id, (SELECT y FROM latest) - min(year) AS age FROM team_games

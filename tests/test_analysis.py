@@ -23,6 +23,7 @@ CASES = [
     ("top_recent_winrate_job", "TOP_RECENT_WINRATE_SQL"),
     ("efficiency_proxies_job", "EFFICIENCY_PROXIES_SQL"),
     ("age_winrate_correlation_job", "AGE_WINRATE_CORRELATION_SQL"),
+    ("age_winrate_pairs_job", "AGE_WINRATE_PAIRS_SQL"),
     ("home_advantage_job", "HOME_ADVANTAGE_SQL"),
     ("scoring_trend_by_year_job", "SCORING_TREND_BY_YEAR_SQL"),
     ("undrafted_player_count_job", "UNDRAFTED_PLAYER_COUNT_SQL"),
