@@ -255,8 +255,9 @@ def undrafted_count(player_info: DataFrame) -> DataFrame:
 def height_weight_pairs(player_info: DataFrame) -> DataFrame:
     """Numeric (height in whole feet, height_inches, weight) for plotting; incomplete rows dropped."""
     from matchmart.functions.text import first_number
+    from matchmart.operators.cleaning import height_in_inches
     return (player_info.select("player_id", first_number(F.col("height")).alias("height"),
-                               "height_inches", "weight")
+                               height_in_inches(F.col("height")).alias("height_inches"), "weight")
             .filter(F.col("height").isNotNull() & F.col("weight").isNotNull()))
 
 

@@ -167,6 +167,12 @@ def clean_table(df: DataFrame, table: str = "", drop_empty: bool = True) -> Data
 HEIGHT_PARTS = r"^(\d+)[-,](\d+)$"
 
 
+def height_in_inches(height: Column) -> Column:
+    """Inches of a height in feet and inches, such as '6-10' or '6,10'; NULL for other text."""
+    feet, inches = (F.regexp_extract(height, HEIGHT_PARTS, i).try_cast("int") for i in (1, 2))
+    return F.when(height.rlike(HEIGHT_PARTS), feet * 12 + inches)
+
+
 def normalize_player_info(df: DataFrame, weight_limit: float = 500.0, weight_divisor: float = 10.0,
                           add_height_inches: bool = True) -> DataFrame:
     """Fix player profiles after cleaning.
@@ -184,11 +190,7 @@ def normalize_player_info(df: DataFrame, weight_limit: float = 500.0, weight_div
         raw = F.col("height").cast("string")
         fixes["height"] = F.translate(raw, "-", ",")
         if add_height_inches:
-            feet = F.regexp_extract(raw, HEIGHT_PARTS, 1)
-            inches = F.regexp_extract(raw, HEIGHT_PARTS, 2)
-            fixes["height_inches"] = F.when(
-                raw.rlike(HEIGHT_PARTS),
-                (feet.try_cast("int") * 12 + inches.try_cast("int")))
+            fixes["height_inches"] = height_in_inches(raw)
     if "weight" in types:
         w = casts.to_number(F.col("weight"), types["weight"])
         fixes["weight"] = F.when(w > weight_limit, w / weight_divisor).otherwise(w)

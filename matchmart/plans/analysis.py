@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from matchmart.operators import analytics as A
-from matchmart.operators.cleaning import clean_table, normalize_player_info
 from matchmart.operators.keys import latest_per_key
 from matchmart.operators.reshape import game_sides_long, team_games
 from matchmart.plans.tables import clean_table_from
@@ -112,15 +111,14 @@ def scoring_trend_by_year_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def undrafted_player_count_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from matchmart.sources.raw import read_table
-    info = clean_table(read_table(spark, raw_dir, "common_player_info"), "common_player_info")
-    return A.undrafted_count(info)
+    return A.undrafted_count(clean_table_from(spark, raw_dir, "common_player_info",
+                                              columns=["draft_round"]))
 
 
 def height_weight_pairs_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from matchmart.sources.raw import read_table
-    info = clean_table(read_table(spark, raw_dir, "common_player_info"), "common_player_info")
-    return A.height_weight_pairs(normalize_player_info(info))
+    return A.height_weight_pairs(clean_table_from(
+        spark, raw_dir, "common_player_info", columns=["player_id", "height", "weight"],
+        keep_unfilled=False))
 
 
 def longest_win_streaks_job(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -10,6 +10,15 @@ from matchmart.operators.cleaning import (canonicalize_id_names, clean_table, da
 from matchmart.sources.raw import RAW_TABLES, read_table
 
 
+class CleanLayer(str):
+    """A folder of clean tables as ``etl.batch_clean_export`` writes them.
+
+    Analysis and profiling jobs take it in place of a raw folder and read its tables as they
+    are. Jobs that keep the latest of repeated games need the order in which rows were
+    delivered, which only the raw tables have; they refuse it.
+    """
+
+
 def clean(df: DataFrame, table: str, drop_empty: bool = True) -> DataFrame:
     """Clean one raw table, rename its keys, and fix it if it holds player profiles."""
     out = canonicalize_id_names(clean_table(df, table, drop_empty), table)
@@ -25,6 +34,11 @@ def clean_table_from(spark: SparkSession, raw_dir: str, table: str, with_positio
     The rows are the same either way. Callers that have no use for rows with NULL in all
     of ``columns`` pass ``keep_unfilled=False``, which saves the search for them.
     """
+    if isinstance(raw_dir, CleanLayer):
+        if with_position:
+            raise ValueError(f"the clean layer has no delivery order; read {table} from the raw tables")
+        stored = spark.read.parquet(f"{raw_dir}/{table}")
+        return stored if columns is None else stored.select(*columns)
     raw = read_table(spark, raw_dir, table, with_position)
     if columns is None:
         return clean(raw, table)

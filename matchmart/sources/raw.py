@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchmart.sources.schemas import RAW_SCHEMAS
+
 # The seven raw tables of the league, in load order.
-RAW_TABLES = ("team", "team_xref", "player", "common_player_info", "game",
-              "game_summary", "other_stats")
+RAW_TABLES = tuple(RAW_SCHEMAS)
 
 # Columns that record where a row was stored; used to decide which re-send is latest.
 SOURCE_FILE = "_source_file"
@@ -20,12 +21,12 @@ def table_path(folder: str, table: str) -> str:
 
 def read_table(spark: SparkSession, folder: str, table: str,
                with_position: bool = False) -> DataFrame:
-    """Read one raw table; ``with_position`` adds its file name and row index.
+    """Read one raw table with its declared schema; ``with_position`` adds its file name and row index.
 
     The position columns come from Parquet metadata, so they cost no extra scan and
     give a total storage order (files in name order, then row within the file).
     """
-    df = spark.read.parquet(table_path(folder, table))
+    df = spark.read.schema(RAW_SCHEMAS[table]).parquet(table_path(folder, table))
     if with_position:
         df = df.select("*", F.col("_metadata.file_path").alias(SOURCE_FILE),
                        F.col("_metadata.row_index").alias(SOURCE_ROW))
