@@ -22,6 +22,10 @@ from matchmart.operators.sequence import running_sum
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
 QUARTILES = (0.25, 0.5, 0.75)
+# Rank error of the sketch that brackets exact quartiles (1 / accuracy), and the share of the
+# values taken on either side of a quartile, which exceeds that error.
+SKETCH_ACCURACY = 10_000
+BRACKET = 0.0005
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -124,45 +128,68 @@ def profile_nulls(df: DataFrame, table: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric summaries
 
-def _moments(df: DataFrame, table: str, cols: list[str], accuracy: int | None = None) -> DataFrame:
+def _bracket_probs(probs) -> dict[str, float]:
+    """Names and probabilities of the values just below and above each quantile."""
+    return {name: p for i, q in enumerate(probs)
+            for name, p in ((f"lo{i}", max(q - BRACKET, 0.0)), (f"hi{i}", min(q + BRACKET, 1.0)))}
+
+
+def _moments(df: DataFrame, table: str, cols: list[str], sketched: dict[str, float],
+             accuracy: int) -> DataFrame:
     """(table, column, n, mean, std, min, max, missing_pct) from one aggregate pass.
 
-    With ``accuracy`` the same pass keeps a sketch per column that gives q25, q50 and q75.
+    The same pass keeps a sketch per column, which gives the quantiles that ``sketched`` names.
     """
     aggs = [F.count(F.lit(1)).alias("_rows")]
-    quartiles = {f"q{int(p * 100)}": k for k, p in enumerate(QUARTILES)} if accuracy else {}
+    probs = ", ".join(map(str, sketched.values()))
     for i, c in enumerate(cols):
         v = _value_sql(df, c)
         aggs += [F.expr(f"count({v}) AS n{i}"), F.expr(f"avg({v}) AS mean{i}"),
                  F.expr(f"stddev_samp({v}) AS std{i}"), F.expr(f"min({v}) AS min{i}"),
                  F.expr(f"max({v}) AS max{i}")]
-        if accuracy:
-            aggs.append(F.expr(f"percentile_approx({v}, array({', '.join(map(str, QUARTILES))}),"
-                               f" {accuracy}) AS p{i}"))
+        aggs.append(F.expr(f"percentile_approx({v}, array({probs}), {accuracy}) AS p{i}"))
     wide = df.agg(*aggs)
     return wide.select(_inline_sql([
         {"table": sql_string(table), "column": sql_string(c), "n": f"n{i}", "mean": f"mean{i}",
          "std": f"std{i}", "min": f"min{i}", "max": f"max{i}",
          "missing_pct": f"try_divide((_rows - n{i}) * 100.0, CAST(_rows AS DOUBLE))",
-         **{name: f"p{i}[{k}]" for name, k in quartiles.items()}}
+         **{name: f"p{i}[{k}]" for k, name in enumerate(sketched)}}
         for i, c in enumerate(cols)]))
 
 
-def exact_quantiles(values: DataFrame, probs=QUARTILES) -> DataFrame:
+def exact_quantiles(values: DataFrame, brackets: DataFrame | None = None,
+                    probs=QUARTILES) -> DataFrame:
     """Exact linear-interpolated quantiles of (table, column, value) rows, per column.
 
-    Values are first counted per distinct value (a partial aggregate), then a
-    distributed running sum gives each distinct value its rank range; the two ranks
-    around p * (n - 1) are looked up with a broadcast of the target ranks, whose
-    size is bounded by the number of columns times the number of quantiles.
+    ``brackets`` has a pair of values around each quantile (lo0, hi0, ...) per column, from
+    a sketch. Only values inside a bracket are ranked; those between two brackets are just
+    counted, with the smallest and largest of them, which can be next to a quantile. So few
+    rows leave the scan. A distributed running sum gives each value its rank range; the two
+    ranks around p * (n - 1) are looked up with a broadcast of the target ranks. Broadcasts
+    hold a few rows per column.
     """
     from matchmart.sources.stage import stage
 
-    # The per-value counts feed the range sampling, the scan and the totals: written
-    # once so the source tables are read and cleaned a single time.
-    counted = stage(values.filter(F.col("value").isNotNull())
-                    .groupBy("table", "column", "value").agg(F.count(F.lit(1)).alias("cnt")),
-                    "value_counts")
+    values = values.filter(F.col("value").isNotNull())
+    if brackets is None:
+        brackets = values.groupBy("table", "column").agg(*[
+            F.percentile_approx("value", p, SKETCH_ACCURACY).alias(name)
+            for name, p in _bracket_probs(probs).items()])
+    order = range(len(probs))
+    inside = " OR ".join(f"value BETWEEN lo{i} AND hi{i}" for i in order)
+    passed = " + ".join(f"int(value > hi{i})" for i in order)
+    regions = (values.join(F.broadcast(brackets), ["table", "column"])
+               .selectExpr("table", "column", "value", f"{passed} AS passed",
+                           f"IF({inside}, value, NULL) AS inside")
+               .groupBy("table", "column", "passed", "inside")
+               .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("low"),
+                    F.max("value").alias("high")))
+    # The counts feed the range sampling, the scan and the totals: written once so the
+    # source tables are read and cleaned a single time.
+    counted = stage(regions.select("table", "column", F.expr(
+        "inline(IF(low = high, array(struct(low AS value, cnt AS cnt)),"
+        " array(struct(low AS value, 1L AS cnt), struct(high AS value, cnt - 1 AS cnt))))")),
+        "value_counts")
     ranked = running_sum(counted, ["table", "column"], ["value"], "cnt", "upto")
     ranked = ranked.withColumn("from_rank", F.col("upto") - F.col("cnt"))
     totals = counted.groupBy("table", "column").agg(F.sum("cnt").alias("n"))
@@ -197,30 +224,28 @@ NUMERIC_PROFILE = ["table", "column", "n", "mean", "std", "min", "q25", "q50", "
 
 def profile_numeric(df: DataFrame, table: str) -> DataFrame | None:
     """Count, mean, sample deviation, min, exact quartiles, max and missing % per numeric column."""
-    cols = numeric_columns(df)
-    if not cols:
-        return None
-    moments = _moments(df, table, cols)
-    quart = exact_quantiles(numeric_long_values(df, table, cols))
-    return moments.join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
+    return profile_numeric_tables({table: df})
 
 
 def profile_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame | None:
     """``profile_numeric`` for several tables with one shared quartile search.
 
-    The (table, column, value) rows of all tables go through a single distributed
-    rank search, instead of one search (and its jobs) per table.
+    One pass over each table gives the other figures and brackets the quartiles; a second
+    one counts the values around them.
     """
+    from matchmart.sources.stage import stage
+
     moments, values = [], []
     for t, df in tables.items():
         cols = numeric_columns(df)
         if cols:
-            moments.append(_moments(df, t, cols))
+            moments.append(_moments(df, t, cols, _bracket_probs(QUARTILES), SKETCH_ACCURACY))
             values.append(numeric_long_values(df, t, cols))
     if not moments:
         return None
-    quart = exact_quantiles(_union(values))
-    return _union(moments).join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
+    known = stage(_union(moments), "moments")
+    quart = exact_quantiles(_union(values), known.select("table", "column", *_bracket_probs(QUARTILES)))
+    return known.join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
 
 
 def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 1000) -> DataFrame | None:
@@ -228,7 +253,8 @@ def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 1000) -> D
     cols = numeric_columns(df)
     if not cols:
         return None
-    return _moments(df, table, cols, accuracy).select(*NUMERIC_PROFILE)
+    quartiles = {f"q{int(p * 100)}": p for p in QUARTILES}
+    return _moments(df, table, cols, quartiles, accuracy).select(*NUMERIC_PROFILE)
 
 
 # ---------------------------------------------------------------- histograms

@@ -32,6 +32,19 @@ def test_exact_quartiles_match_numpy_with_repeats_and_skew(spark):
         assert np.allclose([got[name].q25, got[name].q50, got[name].q75], want)
 
 
+def test_exact_quartiles_of_many_values(spark):
+    """Enough values that most lie outside the brackets, in sizes around whole ranks."""
+    for size in (1, 2, 3, 5, 6, 50_001):
+        df = spark.range(size, numPartitions=3).selectExpr(
+            "double(pmod(xxhash64(id), 1000003)) AS x", "double(id % 3) AS y", "double(NULL) AS z")
+        got = {r.column: r for r in P.profile_numeric(df, "t").collect()}
+        data = df.toPandas()
+        for c in ("x", "y"):
+            want = np.quantile(data[c], [0.25, 0.5, 0.75])
+            assert np.allclose([got[c].q25, got[c].q50, got[c].q75], want), (size, c)
+        assert got["z"].q50 is None and got["z"].missing_pct == 100.0
+
+
 def test_approx_quartiles_within_rank_error(spark):
     data = list(range(10000))
     df = spark.createDataFrame([(float(v),) for v in data], "x double")
