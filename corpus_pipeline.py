@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, folder)``, the documents the stage before kept and the folder
 of the corpus tables, and returns a DataFrame. ``run`` writes every stage's result and reads
-it again, so a lost executor repeats one stage at most. All but the last stage return the
-columns of ``documents``.
+it again, so a lost executor repeats one stage at most; the result before it is then removed.
+All but the last stage return the columns of ``documents``.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import byte_bpe, jobs, language, mixing, secret_scan, simhash
-from matchmart.sources.stage import stage
+from matchmart.sources.stage import drop_staged, stage
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -65,5 +65,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     """All stages over the ``documents`` of a folder."""
     docs = jobs.read(spark, folder, "documents")
     for name, function in STAGES:
-        docs = stage(function(spark, docs, folder), name.replace(" ", "_").lower())
+        before = docs
+        docs = stage(function(spark, before, folder), name.replace(" ", "_").lower())
+        drop_staged(before)
     return docs
