@@ -2,9 +2,10 @@
 
 Finding the pairs:
 
-1. *Embedding.* A fingerprint is cut into sixteen segments of four bits and mapped to the
-   number of set bits in each. Two fingerprints differ in at least as many bits as these
-   vectors are apart in Manhattan distance.
+1. *Embedding.* A fingerprint is cut into 32 segments of two bits and mapped to the number
+   of set bits in each. Two fingerprints differ in at least as many bits as these vectors
+   are apart in Manhattan distance. Segments this short keep unlike fingerprints apart:
+   two random ones meet about twice in 10^11 pairs.
 2. *Grid range join.* Every fingerprint is entered in the grid cell of its vector and in
    the cells one step away. Two vectors at distance two or less always share a cell
    (the point half way), and two that share a cell are never further apart. Cells with one
@@ -38,7 +39,8 @@ BLOCK_BYTES = 1 << 18
 # A-Z to a-z; every other byte stays.
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 WHITE_SPACE = b" \t\n\v\f\r"
-SEGMENT_BITS, SEGMENTS = 4, 16
+# The lower bit of every two-bit segment.
+LOWER_BITS = 0x5555555555555555
 
 
 def _word_blocks(data: bytes) -> Iterator[list[bytes]]:
@@ -81,21 +83,19 @@ def with_fingerprint(df: DataFrame, text: str = "text", size: int = 3,
     return df.withColumn(out, hashed(F.col(text).cast("string")))
 
 
-def _vector(bits: str) -> str:
-    """SQL: the number of set bits of every four-bit segment, four bits each in one long."""
-    each = 0x1111111111111111
-    return " + ".join(f"(shiftrightunsigned({bits}, {i}) & {each}L)" for i in range(SEGMENT_BITS))
-
-
 def candidates(prints: DataFrame) -> DataFrame:
-    """Of the different ``fingerprint`` values, those that share a grid cell with another."""
-    at = [f"(shiftright(v, {SEGMENT_BITS * i}) & 7)" for i in range(SEGMENTS)]
-    cells = (["v"] + [f"if({p} > 0, v - {1 << SEGMENT_BITS * i}L, null)" for i, p in enumerate(at)]
-             + [f"if({p} < {SEGMENT_BITS}, v + {1 << SEGMENT_BITS * i}L, null)"
-                for i, p in enumerate(at)])
-    entered = (prints.selectExpr("fingerprint", f"{_vector('fingerprint')} AS v")
-               .selectExpr("fingerprint", f"explode(array({', '.join(cells)})) AS cell")
-               .where("cell IS NOT NULL"))
+    """Of the different ``fingerprint`` values, those that share a grid cell with another.
+
+    A cell holds the counts 0, 1 and 2 of its segments as 00, 01 and 11. One step in the
+    grid is then one changed bit, as long as no segment becomes 10.
+    """
+    shifted = "shiftrightunsigned(fingerprint, 1)"
+    vector = (f"((fingerprint | {shifted}) & {LOWER_BITS}L)"
+              f" | shiftleft(fingerprint & {shifted} & {LOWER_BITS}L, 1)")
+    steps = ("filter(transform(sequence(0, 63), i -> v ^ shiftleft(1L, i)),"
+             f" c -> (shiftrightunsigned(c, 1) & ~c & {LOWER_BITS}L) = 0)")
+    entered = (prints.selectExpr("fingerprint", f"{vector} AS v")
+               .selectExpr("fingerprint", f"explode(concat(array(v), {steps})) AS cell"))
     shared = (entered.groupBy("cell")
               .agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
               .where("low <> high").select("cell"))
