@@ -108,10 +108,14 @@ def _bin(p: float) -> int:
 
 
 def _tested(text: str, known: list) -> Iterator[tuple[int, int, int, int]]:
-    """(start, end, length class, bin) of strings outside the known spans."""
+    """(start, end, length class, bin) of strings outside the known spans, which are sorted."""
+    place, covered = 0, 0
     for match in STRING.finditer(text):
         start, end = match.span()
-        if not any(start < k[2] and k[0] < end for k in known):
+        while place < len(known) and known[place][0] < end:
+            covered = max(covered, known[place][2])
+            place += 1
+        if covered <= start:
             yield start, end, _length_class(end - start), _bin(text_p_value(match[0]))
 
 

@@ -132,6 +132,10 @@ def test_secrets_are_found_and_masked(spark):
     assert found[3] == [("access", 0, 20)] and found[4] == [("hex", 0, 17)]
     assert found[5] == [("random", 4, 4 + len(KEY))]
     assert found[8] == [("assign", 0, len(texts[8]))]
+    # A string inside a known span is not tested, one right after it is.
+    text = f"token={KEY} {KEY} AKIA{'Z' * 20} {KEY}"
+    tested = [s for s, *_ in secret_scan._tested(text, secret_scan.known_spans(text))]
+    assert tested == [m.start() for m in re.finditer(KEY, text)][1:]
     masked = {r.doc_id: r.text for r in secret_scan.redact(df).collect()}
     assert masked[0] is None and masked[5] == "see [SECRET] there" and masked[6] == texts[6]
     assert secret_scan.scan(df.limit(0)).count() == 0
