@@ -174,6 +174,30 @@ def team_year_kpis(fact_with_win: DataFrame) -> DataFrame:
             .drop("_fgm", "_fga"))
 
 
+# Game figures compared with winning, over the columns of the team-game fact.
+WIN_METRICS = {"pts": "pts", "fg3m": "fg3m", "ftm": "ftm", "ast": "ast", "tov": "tov", "blk": "blk",
+               "stl": "stl", "reb": "oreb + dreb", "fg_rate": "try_divide(fgm, fga)"}
+
+
+def metric_win_impact(fact_with_win: DataFrame) -> DataFrame:
+    """Per team and game figure: its mean in wins and in losses, and its correlation with winning.
+
+    Games without a winner are left out, and for each figure the games that lack it. The
+    correlation is NULL where the figure or the result never changes.
+    """
+    figures = ", ".join(f"'{name}', CAST({value} AS double)" for name, value in WIN_METRICS.items())
+    values = (fact_with_win.where("win IS NOT NULL")
+              .selectExpr("team_id", "win", f"stack({len(WIN_METRICS)}, {figures}) AS (metric, value)")
+              .where("value IS NOT NULL AND NOT isnan(value)"))
+    varies = "min(value) < max(value) AND min(win) < max(win)"
+    return values.groupBy("team_id", "metric").agg(
+        F.count("value").alias("games"),
+        F.avg(F.when(F.col("win") == 1, F.col("value"))).alias("mean_win"),
+        F.avg(F.when(F.col("win") == 0, F.col("value"))).alias("mean_loss"),
+        F.expr(f"CASE WHEN {varies} THEN round(try_divide(covar_pop(value, win),"
+               " stddev_pop(value) * stddev_pop(win)), 6) END").alias("correlation"))
+
+
 # ---------------------------------------------------------------- constraint rules
 
 PUBLISHED = ("team", "dim_date", "dim_game", "fact_game_team")

@@ -178,6 +178,11 @@ def fact_game_team_with_win_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _fact_mart(spark, raw_dir, "game").fact_game_team_with_win
 
 
+def metric_win_impact_job(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """How points, shooting, rebounds and other figures go with winning, for each team."""
+    return M.metric_win_impact(fact_game_team_with_win_job(spark, raw_dir))
+
+
 def fact_team_game_long_job(spark: SparkSession, raw_dir: str) -> DataFrame:
     other = K.latest_per_key(clean_table_from(spark, raw_dir, "other_stats", with_position=True),
                              "game_id")

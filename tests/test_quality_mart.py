@@ -99,6 +99,25 @@ def test_team_year_kpis(spark):
     assert (r.games, r.wins, r.avg_pts, r.avg_reb, r.avg_ast, r.fg_rate) == (2, 1, 95.0, 15.0, 20.0, 0.5)
 
 
+def test_metric_win_impact(spark):
+    nan = float("nan")
+    games = [(7, 100.0, 3.0, 10.0, 5.0, 40.0, 80.0, 1), (7, 90.0, 3.0, None, 5.0, 0.0, 0.0, 0),
+             (7, 80.0, 3.0, 12.0, nan, 30.0, 90.0, 0), (7, 110.0, 3.0, 8.0, 4.0, 44.0, 80.0, 1),
+             (7, 500.0, 9.0, 1.0, 1.0, 1.0, 1.0, None), (8, 70.0, None, 1.0, 1.0, 1.0, 2.0, 1)]
+    fact = spark.createDataFrame(
+        [(*g, *[None] * 4) for g in games],
+        "team_id bigint, pts double, ast double, oreb double, dreb double, fgm double, fga double, "
+        "win int, fg3m double, ftm double, tov double, blk double").withColumn("stl", F.lit(None).cast("double"))
+    found = {(r.team_id, r.metric): tuple(r)[2:] for r in M.metric_win_impact(fact).collect()}
+    assert found.keys() == {(7, "pts"), (7, "ast"), (7, "reb"), (7, "fg_rate"), (8, "pts"), (8, "reb"),
+                            (8, "fg_rate")}
+    # Points 100, 90, 80, 110 against 1, 0, 0, 1: 5 / (sqrt(125) * 0.5).
+    assert found[7, "pts"] == (4, 105.0, 85.0, 0.894427)
+    assert found[7, "ast"] == (4, 3.0, 3.0, None)
+    assert found[7, "reb"] == (2, 13.5, None, None)
+    assert found[7, "fg_rate"][0] == 3 and found[8, "pts"] == (1, 70.0, None, None)
+
+
 def test_season_date_violations(spark):
     summary = spark.createDataFrame(
         [(1, 2019, dt.datetime(2019, 11, 1)), (2, 2019, dt.datetime(2020, 3, 1)),
