@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -87,8 +88,15 @@ def mix(df: DataFrame, levels: list[str], weights: Mapping[tuple, float], key: s
     budgets = leaf_budgets(sizes, weights, share * sum(sizes.values()), max_epochs)
     plan = [(*leaf, int(n // sizes[leaf]) if sizes[leaf] else 0,
              float(n % sizes[leaf]) if sizes[leaf] else 0.0) for leaf, n in budgets.items()]
-    schema = ", ".join([*(f"{n} string" for n in names), "_epochs int", "_rest double"])
-    leaves = spark.createDataFrame(plan, schema)
+    schema = pa.schema([*((n, pa.string()) for n in names), ("_epochs", pa.int32()),
+                        ("_rest", pa.float64()), ("_last", pa.int64())])
+
+    def leaf_table(rows: list[tuple]) -> DataFrame:
+        # Spark knows the size of an Arrow table, so it joins a small one without moving documents.
+        return spark.createDataFrame(
+            pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+    leaves = leaf_table(plan)
 
     # The place of the last document of each leaf's partial epoch.
     placed = (slim.join(leaves.where("_rest > 0"), names)
@@ -104,8 +112,7 @@ def mix(df: DataFrame, levels: list[str], weights: Mapping[tuple, float], key: s
             .withColumn("_before", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0)))
             .where("_before < _rest").groupBy(*names).agg(F.max("_turn").alias("_last")))
     ends = {tuple(row)[:-1]: row["_last"] for row in last.collect()}
-    leaves = spark.createDataFrame([(*row, ends.get(row[:len(names)])) for row in plan],
-                                   f"{schema}, _last long")
+    leaves = leaf_table([(*row, ends.get(row[:len(names)])) for row in plan])
 
     taken = F.col("_epochs") + F.when(_turn(seed, "_epochs", key) <= F.col("_last"), 1).otherwise(0)
     return (df.drop("epoch").select("*", *paths).join(leaves, names)
