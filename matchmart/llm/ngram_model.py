@@ -1,16 +1,18 @@
-"""Language-model scores of documents: n-grams with stupid backoff, computed by joins.
+"""Language-model scores of documents: n-grams with stupid backoff, over the whole corpus.
 
-A word scores its share after the two words before it; where that n-gram was not kept, it
-scores ``BACKOFF`` times its share after one word, and so on down to its share of all words.
+A word scores its share after the two words before it, and backs off to fewer words before
+it only where the corpus lacks the n-gram. The scored documents are the corpus, which thus
+holds every n-gram of theirs, even if only once: no word backs off. In a document's sum
+most counts of shorter n-grams cancel out, and what is left is a weight per n-gram
+(``weighted_ngrams``).
 
-*Model.* The vocabulary is the ``VOCABULARY`` most frequent words of the corpus; all others
-count as one unknown word. N-grams of known words are counted over all documents and kept
-from ``MIN_COUNT`` on. Every kept n-gram gets its gain: how much higher the logarithm of a
-word's score is than after backing off from it. A kept n-gram's shorter ends are kept too,
-so a word's gains add up to its score.
+*Counts.* Words and n-grams are known by 64-bit hashes, so there is no word list, and every
+word and n-gram of the corpus is counted. Documents are kept in blocks. A block sends each
+of its different n-grams once, in packed ranges of hashes; a range is counted over all blocks
+and its totals return to them. However common an n-gram is, it is one entry per block.
 
-*Scores.* Each document's n-grams are joined to the gains on the n-gram and summed per
-document. Only the vocabulary is broadcast, whose size is fixed.
+*Disk.* Hashes of words and totals are stored compressed. The ranges are counted in ``PASSES`` queries, so the disks hold the shuffle of one
+part of the n-grams at a time.
 
 Defined results: a NULL or empty text has no words and scores 0; repeated rows are counted
 and scored each; an empty table gives an empty result.
@@ -18,153 +20,184 @@ and scored each; an empty table gives an empty result.
 
 from __future__ import annotations
 
+import hashlib
 import math
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from matchmart.llm.batches import map_slices
 from matchmart.sources.stage import stage
 
-VOCABULARY = 50_000
-BACKOFF = 0.4
-MIN_COUNT = 2
-# A word's number takes 16 bits, so three fit in one long; numbers start at 1.
-WORD_BITS = 16
-LAST_WORD, LAST_TWO = (1 << WORD_BITS) - 1, (1 << 2 * WORD_BITS) - 1
+PASSES = 4
+# Ranges of hashes: at least so many, and more once they would hold more words than this.
+LEAST_RANGES, RANGE_WORDS = 256, 1 << 22
+# A block ends with the document that reaches this size.
+BLOCK_WORDS = 1 << 18
+CACHED_WORDS = 1 << 18
+MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
+
+
+def packed(values: np.ndarray) -> bytes:
+    """The array's size in bytes and its compressed content."""
+    codec = pa.Codec("zstd", compression_level=3)
+    return values.nbytes.to_bytes(8, "little") + codec.compress(values.tobytes(), asbytes=True)
+
+
+def unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = int.from_bytes(data[:8], "little")
+    return np.frombuffer(pa.decompress(data[8:], size, codec="zstd", asbytes=True), kind)
+
+
+class WordHashes(dict):
+    """64-bit hashes of words (bytes); the latest are kept."""
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= CACHED_WORDS:
+            self.clear()
+        self[word] = found = int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+        return found
+
 
+def blocks_of(df: DataFrame) -> DataFrame:
+    """Documents (doc, text) in blocks: their keys, sizes in words, and hashes of all words."""
+    schema = StructType([StructField("docs", ArrayType(df.schema[0].dataType)), *StructType.fromDDL(
+        "sizes array<long>, n long, words binary").fields])
+    hashes = WordHashes()
 
-def word_table(df: DataFrame, text: str = "text", size: int = VOCABULARY) -> tuple[list, int]:
-    """The most frequent words with their counts, and the number of all words."""
-    words = df.select(F.explode(F.split(F.col(text).cast("string"), r"[\x20\x09-\x0D]+")).alias("word"))
-    counts = stage(words.where("word <> ''").groupBy("word").count(), "words")
-    top = counts.orderBy(F.desc("count"), "word").limit(size).collect()
-    return [(r["word"], r["count"]) for r in top], counts.agg(F.sum("count")).first()[0] or 0
+    def grouped(batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, docs, sizes, words = [], [], [], []
 
+        def close() -> None:
+            rows.append((docs.copy(), sizes.copy(), sum(sizes), packed(np.concatenate(words))))
+            for part in (docs, sizes, words):
+                part.clear()
 
-def ngrams(numbers: np.ndarray, place: np.ndarray, lengths: tuple) -> tuple[np.ndarray, ...]:
-    """Different n-grams of known words (0 is unknown) per document: places, n-grams, counts.
+        for place, text in enumerate(batch.column(1)):
+            found = (text.as_py() or "").encode().split()
+            docs.append(place)
+            sizes.append(len(found))
+            words.append(np.fromiter(map(hashes.__getitem__, found), np.uint64, len(found)))
+            if sum(sizes) >= BLOCK_WORDS:
+                close()
+        if docs:
+            close()
+        ends = pa.array(np.cumsum([0, *(len(r[0]) for r in rows)]), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [pa.ListArray.from_arrays(ends, batch.column(0)), pa.array([r[1] for r in rows], pa.list_(pa.int64())),
+             pa.array([r[2] for r in rows], pa.int64()), pa.array([r[3] for r in rows], pa.binary())], schema.names)
 
-    ``place`` says which of up to 256 documents each word is in; n-grams stay within one.
+    return map_slices(df, schema, grouped).withColumn("block", F.monotonically_increasing_id())
+
+
+def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length up to ``order``: the n-grams' hashes and where they start.
+
+    ``sizes`` are those of the documents in ``words``; n-grams stay within one.
     """
-    found = [np.empty(0, np.int64)]
-    for length in lengths:
-        last = len(numbers) - length + 1
-        if last <= 0:
-            continue
-        joined = np.zeros(last, dtype=np.int64)
-        whole = place[:last] == place[length - 1:]
-        for i in range(length):
-            joined = (joined << WORD_BITS) | numbers[i:last + i]
-            whole &= numbers[i:last + i] > 0
-        found.append((place[:last][whole] << 3 * WORD_BITS) | joined[whole])
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    return keys >> 3 * WORD_BITS, keys & ((1 << 3 * WORD_BITS) - 1), counts
-
-
-class Exploder:
-    """Turns documents (row, doc, text) into their n-grams, with the vocabulary broadcast."""
-
-    def __init__(self, df: DataFrame, words: list, total: int, order: int):
-        known = sum(count for _, count in words)
-        shares = [math.log(max(total - known, 1) / max(total, 1)),
-                  *(math.log(count / total) for _, count in words)]
-        self.df, self.order = df, order
-        self.shared = df.sparkSession.sparkContext.broadcast(
-            ({word.encode(): i + 1 for i, (word, _) in enumerate(words)}, np.array(shares)))
-
-    def rows(self, lengths: tuple, with_base: bool) -> DataFrame:
-        """Rows (row, doc, gram, n, words, base) for n-grams of these lengths.
-
-        With ``with_base``, every document has one more row, without an n-gram: its words
-        and ``base``, the score with every word backed off to its own share.
-        """
-        shared, order = self.shared, self.order
-        schema = StructType([*self.df.schema.fields[:2], *StructType.fromDDL(
-            "gram long, n long, words long, base double").fields])
-
-        def exploded(batch: pa.RecordBatch) -> pa.RecordBatch:
-            numbered, logs = shared.value
-            found = [(text.as_py() or "").encode().split() for text in batch.column(2)]
-            sizes = np.array([len(f) for f in found])
-            numbers = np.fromiter((numbered.get(w, 0) for f in found for w in f), np.int64)
-            place = np.repeat(np.arange(len(found)), sizes)
-            places, grams, counts = ngrams(numbers, place, lengths)
-            none = np.zeros(len(grams))
-            columns = [grams, counts, none, none]
-            if with_base:
-                # Words near the start have fewer words before them to back off from.
-                missed = sum(np.clip(sizes - i, 0, None) for i in range(1, order))
-                base = np.bincount(place, logs[numbers], len(found)) + missed * math.log(BACKOFF)
-                places = np.concatenate([np.arange(len(found)), places])
-                alone = -1 - batch.column(0).to_numpy() % (1 << 3 * WORD_BITS)
-                first = [alone, np.zeros(len(found)), sizes, base]
-                columns = [np.concatenate(pair) for pair in zip(first, columns)]
-            arrays = batch.select([0, 1]).take(pa.array(places)).columns
-            arrays += [pa.array(c.astype(kind)) for c, kind in zip(
-                columns, (np.int64, np.int64, np.int64, np.float64))]
-            return pa.RecordBatch.from_arrays(arrays, schema.names)
-
-        return map_slices(self.df, schema, exploded)
-
-
-def gains(counts: DataFrame, words: list, total: int) -> DataFrame:
-    """(gram, gain) of the kept n-grams in ``counts`` (gram, count)."""
-    spark = counts.sparkSession
-    single = spark.createDataFrame([(i + 1, c) for i, (_, c) in enumerate(words)],
-                                   "word long, count long")
-    kept = stage(counts.where(F.col("count") >= MIN_COUNT), "ngrams")
-    back = math.log(BACKOFF)
-    two, three = kept.where(F.col("gram") <= LAST_TWO), kept.where(F.col("gram") > LAST_TWO)
-
-    def of(table: DataFrame, key: str, name: str) -> DataFrame:
-        return table.select(F.col(key).alias(name), F.log("count").alias(f"{name}_log"))
-
-    first, last = F.shiftright("gram", WORD_BITS), F.col("gram").bitwiseAND(LAST_WORD)
-    two = (two.withColumn("before", first).withColumn("end", last)
-           .join(F.broadcast(of(single, "word", "before")), "before")
-           .join(F.broadcast(of(single, "word", "end")), "end")
-           .select("gram", (F.log("count") - F.col("before_log") - back
-                            - F.col("end_log") + math.log(max(total, 1))).alias("gain")))
-    pairs = kept.where(F.col("gram") <= LAST_TWO)
-    three = (three.withColumn("before", first).withColumn("end", F.col("gram").bitwiseAND(LAST_TWO))
-             .withColumn("middle", F.shiftright(F.col("gram").bitwiseAND(LAST_TWO), WORD_BITS))
-             .join(F.broadcast(of(single, "word", "middle")), "middle")
-             .join(of(pairs, "gram", "before"), "before").join(of(pairs, "gram", "end"), "end")
-             .select("gram", (F.log("count") - F.col("before_log") - back
-                              - F.col("end_log") + F.col("middle_log")).alias("gain")))
-    return stage(two.union(three), "gains")
-
-
-def score(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3,
-          vocabulary: int = VOCABULARY) -> DataFrame:
-    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row.
-
-    Each length of n-gram is joined and summed in a query of its own, so the disks hold the
-    shuffle of one length at a time. Equal rows are summed together and divided again.
+    left = np.repeat(np.cumsum(sizes), sizes) - np.arange(len(words))
+    starts, grams = np.arange(len(words)), words
+    for length in range(1, order + 1):
+        if length > 1:
+            whole = left[starts] >= length
+            starts = starts[whole]
+            grams = grams[whole] * MIX[0] + words[starts + length - 1]
+            grams = (grams ^ (grams >> np.uint64(32))) * MIX[1]
+            grams ^= grams >> np.uint64(29)
+        yield grams, starts
+
+
+def weighted_ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
+    """All n-grams, their documents, and how often the logarithm of their count is in the score.
+
+    The longest n-grams count once. Those one word shorter are what the next word comes after,
+    and are taken off; at either end of a document they cancel out. A document that is shorter
+    than ``order`` is one n-gram.
+    """
+    place = np.repeat(np.arange(len(sizes)), sizes)
+    first = np.cumsum(sizes) - sizes
+    parts = []
+    for length, (grams, starts) in enumerate(ngrams(words, sizes, order), start=1):
+        docs = place[starts]
+        at, size = starts - first[docs], sizes[docs]
+        weights = ((length == order) | (size == length)).astype(np.int64)
+        if length == order - 1:
+            weights -= (at > 0) & (at + length < size)
+        parts.append((grams, docs, weights))
+    return tuple(np.concatenate(column) for column in zip(*parts))
+
+
+def range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
+    """The range that each hash is in; ranges follow each other as the hashes do."""
+    return ((grams >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)).astype(np.int64)
+
+
+def totals(blocks: DataFrame, order: int, ranges: int, low: int, high: int) -> DataFrame:
+    """(block, range, totals): counts over all blocks of a block's n-grams, in order of hash.
+
+    Only ranges from ``low`` to below ``high`` are counted.
     """
-    documents = df.select(F.xxhash64(key, text).alias("row"), F.col(key).alias("doc"),
-                          F.col(text).cast("string").alias("text"))
-    words, total = word_table(documents, size=vocabulary)
-    documents = Exploder(documents, words, total, order)
-    counted = documents.rows(tuple(range(2, order + 1)), with_base=False)
-    gain = gains(counted.groupBy("gram").agg(F.sum("n").alias("count")), words, total)
-
-    def summed(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("row", "doc").agg(
-            F.sum("words").alias("words"), F.sum("score").alias("score"),
-            F.sum("copies").alias("copies"))
-
-    longer = [stage(summed(documents.rows((length,), with_base=False).join(gain, "gram").selectExpr(
-        "row", "doc", "words", "n * gain AS score", "0L AS copies")), "scores")
-        for length in range(3, order + 1)]
-    scored = documents.rows((2,), with_base=True).join(gain, "gram", "left").selectExpr(
-        "row", "doc", "words", "base + n * coalesce(gain, 0D) AS score", "CAST(gram < 0 AS long) AS copies")
-    for part in longer:
-        scored = scored.union(part)
-    return (summed(scored).withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(F.col("doc").alias(key), (F.col("words") / F.col("copies")).cast("long").alias("n_words"),
-                    (F.col("score") / F.col("copies")).alias("log_score"),
-                    F.when(F.col("words") > 0, F.col("score") / F.col("words")).alias("mean_log_score")))
+    schema = "block long, range long, grams binary, counts binary"
+
+    def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block, sizes, words in zip(*(batch.column(c) for c in ("block", "sizes", "words"))):
+                own = []
+                for grams, _ in ngrams(unpacked(words.as_py(), np.uint64), sizes.values.to_numpy(), order):
+                    place = range_of(grams, ranges)
+                    own.append(grams[(place >= low) & (place < high)])
+                grams, counts = np.unique(np.concatenate(own), return_counts=True)
+                found, starts = np.unique(range_of(grams, ranges), return_index=True)
+                cuts = list(zip(starts, [*starts[1:], len(grams)]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([block.as_py()] * len(found), pa.int64()), pa.array(found, pa.int64()),
+                     pa.array([grams[a:b].tobytes() for a, b in cuts], pa.binary()),
+                     pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())],
+                    ["block", "range", "grams", "counts"])
+
+    def counted(rows: pa.Table) -> pa.Table:
+        grams = [np.frombuffer(g.as_py(), np.uint64) for g in rows["grams"]]
+        counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in rows["counts"]])
+        found, place = np.unique(np.concatenate(grams), return_inverse=True)
+        every = np.zeros(len(found), np.int64)
+        np.add.at(every, place, counts)
+        back = np.split(every[place], np.cumsum([len(g) for g in grams])[:-1])
+        return pa.table({"block": rows["block"], "range": rows["range"],
+                         "totals": pa.array([packed(b) for b in back], pa.binary())})
+
+    return (blocks.select("block", "sizes", "words").mapInArrow(sent, schema)
+            .groupBy("range").applyInArrow(counted, "block long, range long, totals binary"))
+
+
+def score(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
+    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row."""
+    blocks = stage(blocks_of(df.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))), "blocks")
+    total = blocks.agg(F.sum("n")).first()[0] or 0
+    ranges = max(LEAST_RANGES, -(-total // RANGE_WORDS))
+    edges = [ranges * i // PASSES for i in range(PASSES + 1)]
+    parts = [stage(totals(blocks, order, ranges, low, high), "totals") for low, high in zip(edges, edges[1:])]
+    counted = parts[0]
+    for part in parts[1:]:
+        counted = counted.union(part)
+    schema = StructType([StructField(key, df.schema[key].dataType), *StructType.fromDDL(
+        "n_words long, log_score double, mean_log_score double").fields])
+
+    def scored(block: pa.Table, counts: pa.Table) -> pa.Table:
+        sizes = block["sizes"][0].values.to_numpy()
+        words = unpacked(block["words"][0].as_py(), np.uint64)
+        grams, docs, weights = weighted_ngrams(words, sizes, order)
+        every = [unpacked(t.as_py(), np.int64) for t in counts.sort_by("range")["totals"]]
+        logs = np.log(np.concatenate([np.empty(0, np.int64), *every]))
+        place = np.unique(grams, return_inverse=True)[1]
+        # A document's first word comes after none, and so does every word if order is 1.
+        shares = np.minimum(sizes, 1) if order > 1 else sizes
+        sums = np.bincount(docs, weights * logs[place], len(sizes)) - shares * math.log(max(total, 1))
+        means = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
+        return pa.Table.from_arrays([block["docs"][0].values, pa.array(sizes), pa.array(sums), means], schema.names)
+
+    return (blocks.select("block", "docs", "sizes", "words").groupBy("block")
+            .cogroup(counted.groupBy("block")).applyInArrow(scored, schema))

@@ -189,34 +189,43 @@ def test_top_products_equal_all_products(spark, monkeypatch):
 
 # ---------------------------------------------------------------- language model
 
-def plain_scores(texts: list, size: int, order: int = 3) -> list[float]:
+def plain_scores(texts: list, order: int = 3) -> list[float]:
     documents = [(t or "").split() for t in texts]
-    words = collections.Counter(w for d in documents for w in d)
-    top = {w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[:size]}
-    total, rest = sum(words.values()), sum(n for w, n in words.items() if w not in top)
-    grams = collections.Counter(tuple(d[i:i + n]) for d in documents for n in (2, 3)
-                                for i in range(len(d) - n + 1) if top.issuperset(d[i:i + n]))
+    grams = collections.Counter(tuple(d[i:i + n]) for d in documents for n in range(1, order + 1)
+                                for i in range(len(d) - n + 1))
+    total = sum(map(len, documents))
 
     def score(gram: tuple) -> float:
         if len(gram) == 1:
-            return (words[gram[0]] if gram[0] in top else max(rest, 1)) / total
-        before = grams[gram[:-1]] if len(gram) > 2 else words[gram[0]]
-        return grams[gram] / before if grams[gram] >= ngram_model.MIN_COUNT else ngram_model.BACKOFF * score(gram[1:])
+            return grams[gram] / total
+        return grams[gram] / grams[gram[:-1]] if grams[gram] else 0.4 * score(gram[1:])
 
     return [sum(math.log(score(tuple(d[max(0, i - order + 1):i + 1]))) for i in range(len(d))) for d in documents]
 
 
-def test_ngram_scores_equal_direct_backoff(spark):
-    texts = [prose(ENGLISH, 40, i) for i in range(30)] + [None, "", "the", "rare words only", prose(ENGLISH, 40, 3)]
+@pytest.mark.parametrize("order", [1, 2, 3, 4])
+def test_ngram_scores_equal_direct_backoff(spark, order):
+    texts = [prose(ENGLISH, 40, i) for i in range(30)] + [None, "", "the", "rare words only", "cat sat", prose(ENGLISH, 40, 3)]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     df = df.union(df.where("doc_id = 5"))
-    found = ngram_model.score(df, vocabulary=12).collect()
-    expected = plain_scores(texts + [texts[5]], 12)
+    found = ngram_model.score(df, order=order).collect()
+    expected = plain_scores(texts + [texts[5]], order)
     assert len(found) == len(texts) + 1
     for row in found:
         assert row.log_score == pytest.approx(expected[row.doc_id])
         assert row.n_words == len((texts[row.doc_id] or "").split())
+        assert (row.mean_log_score is None) == (row.n_words == 0)
     assert ngram_model.score(df.limit(0)).count() == 0
+    assert [r.log_score for r in ngram_model.score(df.where("doc_id IN (30, 31)")).collect()] == [0, 0]
+
+
+def test_every_word_of_a_large_vocabulary_is_known(spark):
+    # 60,000 different words, each found twice and always after the same word.
+    words = [f"w{i}" for i in range(60_000)]
+    texts = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)] * 2
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_model.score(df).collect()
+    assert [r.log_score for r in found] == pytest.approx([math.log(2 / 120_000)] * len(texts))
 
 
 # ---------------------------------------------------------------- toxicity
