@@ -228,6 +228,13 @@ def test_every_word_of_a_large_vocabulary_is_known(spark):
     assert [r.log_score for r in found] == pytest.approx([math.log(2 / 120_000)] * len(texts))
 
 
+def test_ngrams_found_once_are_counted(spark):
+    df = spark.createDataFrame([(0, "a b c d"), (1, "a b e f")], "doc_id long, text string")
+    found = ngram_model.score(df).collect()
+    # Shares of a word after those before it: 2/8, 2/2, 1/2 and 1/1.
+    assert [r.log_score for r in found] == pytest.approx([math.log(1 / 8)] * 2)
+
+
 # ---------------------------------------------------------------- toxicity
 
 def test_toxic_texts_are_told_from_clean_ones(spark):
