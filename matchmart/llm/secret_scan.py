@@ -36,9 +36,9 @@ HEX = re.compile(r"[0-9a-f]{16,}")
 KINDS = ("assign", "access", "hex", "random")
 MIN_SECRET = 12
 
-MIN_LENGTH = 20
+MIN_LENGTH = 12
 STRING = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{%d,}={0,2}" % MIN_LENGTH)
-LENGTH_CLASSES = (MIN_LENGTH, 28, 40, 64, 128)
+LENGTH_CLASSES = (MIN_LENGTH, 20, 28, 40, 64, 128)
 FALSE_DISCOVERY_RATE = 0.01
 BINS_PER_DECADE, MOST_DECADES = 10, 30
 

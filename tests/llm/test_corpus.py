@@ -141,6 +141,15 @@ def test_secrets_are_found_and_masked(spark):
     assert secret_scan.scan(df.limit(0)).count() == 0
 
 
+def test_short_random_strings_are_judged_too(spark):
+    # The keys are made up for the test.
+    keys = ["q7Zx2LmV9tKb", "Xk29fQz7Lw3TbR8v", "h4Gt9Zq2Wm7Kc5Xp1Bd"]
+    texts = [f"see {key} there" for key in keys] + ["internationally acknowledged misunderstandings"] * 5
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: [(s.kind, s.start, s.end) for s in r.secrets] for r in secret_scan.scan(df).collect()}
+    assert found == {i: [("random", 4, 4 + len(keys[i]))] if i < 3 else [] for i in range(len(texts))}
+
+
 # ---------------------------------------------------------------- source mix
 
 def test_siblings_cover_a_shortage_before_other_branches():
