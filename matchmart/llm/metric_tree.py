@@ -16,8 +16,8 @@ Queries meet every tree in blocks of ``BLOCK_ROWS``; each block and tree is one
 bounded size. The best of all trees are merged per query.
 
 Defined results: vectors that are NULL, empty, or hold a NULL or non-finite component take
-no part; a repeated id counts once, with its smallest vector; missing trailing components
-count as zero; ties go to the smaller id.
+no part; rows that share an id are vectors of their own, each a candidate for the others;
+missing trailing components count as zero; ties go to the smaller id.
 """
 
 from __future__ import annotations
@@ -67,11 +67,12 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
 class Page:
     """A leaf page: its entries in order of distance from its centre."""
 
-    def __init__(self, ids, rows, points, root):
+    def __init__(self, keys, ids, rows, points, root):
         centre = points[0]
         apart = _distances(points, centre)
         order = np.argsort(apart, kind="stable")
-        self.ids, self.rows, self.apart = ids[order], rows[order], apart[order]
+        self.keys, self.ids = keys[order], ids[order]
+        self.rows, self.apart = rows[order], apart[order]
         self.centre, self.radius = centre, float(self.apart[-1])
         self.from_root = float(np.sqrt(np.square(centre - root).sum()))
 
@@ -79,11 +80,11 @@ class Page:
 class MTree:
     """One tree over a bounded set of vectors, built top down in pages."""
 
-    def __init__(self, ids: np.ndarray, rows: np.ndarray, longest: float,
+    def __init__(self, keys: np.ndarray, ids: np.ndarray, rows: np.ndarray, longest: float,
                  page_rows: int = PAGE_ROWS):
         points = _lifted(rows, longest)
         self.longest, self.root = longest, points.mean(axis=0)
-        self.pages = [Page(ids[own], rows[own], points[own], self.root)
+        self.pages = [Page(keys[own], ids[own], rows[own], points[own], self.root)
                       for own in self._split(points, np.arange(len(ids)), page_rows)]
 
     def _split(self, points: np.ndarray, own: np.ndarray, page_rows: int) -> Iterator[np.ndarray]:
@@ -102,7 +103,7 @@ class MTree:
             stack += [own[order[half:]], own[order[:half]]]
 
     def search(self, query: np.ndarray, own: int, count: int) -> list[tuple[int, int]]:
-        """The best ``(score, -id)`` of this tree, in no order; the id ``own`` is left out."""
+        """The best ``(score, -id)`` of this tree, in no order; the row with key ``own`` is left out."""
         length = float(query.astype(np.float64) @ query)
         point = np.append(query.astype(np.float64), 0.0)
         slack = 1e-6 * (1.0 + np.sqrt(length + self.longest))
@@ -130,12 +131,12 @@ class MTree:
                 continue
             low, high = np.searchsorted(page.apart, [to_centre - reach(), to_centre + reach()])
             scores = page.rows[low:high] @ query
-            ids = page.ids[low:high]
+            keys, ids = page.keys[low:high], page.ids[low:high]
             if len(best) == count:
                 better = scores >= best[0][0]
-                scores, ids = scores[better], ids[better]
-            for entry in zip(scores.tolist(), (-ids).tolist()):
-                if -entry[1] != own:
+                scores, keys, ids = scores[better], keys[better], ids[better]
+            for key, entry in zip(keys.tolist(), zip(scores.tolist(), (-ids).tolist())):
+                if key != own:
                     if len(best) < count:
                         heapq.heappush(best, entry)
                     elif entry > best[0]:
@@ -147,17 +148,18 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFr
     """(query_id, rank, id, score) of the ``count`` highest inner products for each query.
 
     ``vectors`` has ``id`` (long) and ``vector`` (array of longs). Queries are the rows where
-    the condition ``queries`` holds; all rows but the query's own are searched.
+    the condition ``queries`` holds; all rows but the query's own are searched. Each row has
+    a key of its own, so queries that share an id have ``count`` results each.
     """
-    once = vectors.where("id IS NOT NULL AND vector IS NOT NULL").groupBy("id").agg(
-        F.min("vector").alias("vector"))
-    once = stage(once, "vectors")
-    width, longest = once.agg(
+    keyed = vectors.where("id IS NOT NULL AND vector IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("key"), "id", "vector")
+    keyed = stage(keyed, "vectors")
+    width, longest = keyed.agg(
         F.max(F.size("vector")),
         F.max(F.expr("aggregate(vector, 0D, (a, x) -> a + double(x) * x)"))).first()
     width, longest = width or 0, longest or 0.0
     centres = [r["vector"] for r in
-               once.orderBy(F.xxhash64("id"), "id").limit(CENTRES).select("vector").collect()]
+               keyed.orderBy(F.xxhash64("key"), "key").limit(CENTRES).select("vector").collect()]
     centres = _lifted(_matrix(pa.array(centres, pa.list_(pa.int64())), width), longest)
 
     @F.arrow_udf("int")
@@ -167,10 +169,10 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFr
             apart = -2.0 * points @ centres.T + np.square(centres).sum(axis=1)
             yield pa.array(apart.argmin(axis=1).astype(np.int32))
 
-    near = stage(once.withColumn("centre", nearest("vector")), "near")
+    near = stage(keyed.withColumn("centre", nearest("vector")), "near")
     # Trees of a centre: one per TREE_ROWS of its vectors. One row per centre is collected.
     trees = {r["centre"]: -(-r["count"] // TREE_ROWS) for r in near.groupBy("centre").count().collect()}
-    dealt = "int(pmod(xxhash64(id, 1), {0}))"
+    dealt = "int(pmod(xxhash64(key, 1), {0}))"
     parts = F.element_at(F.create_map(*(F.lit(x) for pair in trees.items() for x in pair)),
                          F.col("centre")) if trees else F.lit(1)
     near = near.withColumn("trees", parts).withColumn("part", F.expr(dealt.format("trees")))
@@ -179,23 +181,24 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFr
     every = F.array(*(F.struct(F.lit(c).alias("centre"), F.lit(p).alias("part"))
                       for c, n in trees.items() for p in range(n))) if trees else F.expr(
         "CAST(array() AS array<struct<centre: int, part: int>>)")
-    asked = (asked.select("id", "vector", F.expr(dealt.format(blocks)).alias("block"))
-             .withColumn("tree", F.explode(every)).select("id", "vector", "block", "tree.*"))
-    held = near.select("id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
+    asked = (asked.select("key", "id", "vector", F.expr(dealt.format(blocks)).alias("block"))
+             .withColumn("tree", F.explode(every)).select("key", "id", "vector", "block", "tree.*"))
+    held = near.select("key", "id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
                        "centre", "part")
 
     def search(entries: pa.Table, wanted: pa.Table) -> pa.Table:
         found = []
         if len(entries) and len(wanted):
-            tree = MTree(entries["id"].to_numpy(), _matrix(entries["vector"], width), longest)
-            for own, query in zip(wanted["id"].to_pylist(), _matrix(wanted["vector"], width)):
-                found += [(own, -i, s) for s, i in tree.search(query, own, count)]
-        columns = list(zip(*found)) or [(), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("query_id", "id", "score"), columns)})
+            tree = MTree(entries["key"].to_numpy(), entries["id"].to_numpy(), _matrix(entries["vector"], width), longest)
+            for own, name, query in zip(wanted["key"].to_pylist(), wanted["id"].to_pylist(),
+                                        _matrix(wanted["vector"], width)):
+                found += [(own, name, -i, s) for s, i in tree.search(query, own, count)]
+        columns = list(zip(*found)) or [(), (), (), ()]
+        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("key", "query_id", "id", "score"), columns)})
 
     keys = ("centre", "part", "block")
     best = (held.groupBy(*keys).cogroup(asked.groupBy(*keys))
-            .applyInArrow(search, "query_id long, id long, score long"))
-    order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
+            .applyInArrow(search, "key long, query_id long, id long, score long"))
+    order = Window.partitionBy("key").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "id", "score"))

@@ -196,6 +196,13 @@ def test_top_products_equal_all_products(spark, monkeypatch):
     assert metric_tree.top_products(empty, F.lit(True)).count() == 0
 
 
+def test_rows_that_share_an_id_are_all_searched(spark):
+    rows = [(0, [1, 0]), (1, [5, 0]), (1, [9, 0]), (2, [7, 0]), (0, [-1, 0])]
+    df = spark.createDataFrame(rows, "id long, vector array<long>")
+    found = metric_tree.top_products(df, F.col("id") == 0, 3).collect()
+    assert sorted(map(tuple, found)) == [(0, 1, 0, -1), (0, 1, 1, 9), (0, 2, 1, -5), (0, 2, 2, 7), (0, 3, 1, 5), (0, 3, 2, -7)]
+
+
 # ---------------------------------------------------------------- language model
 
 def plain_scores(texts: list, order: int = 3) -> list[float]:
