@@ -56,3 +56,15 @@ def test_second_export_changes_no_counts_and_reports_bad_tables(spark, scratch):
     bad = raw | etl.read_raw_parquet_tables(spark, os.path.join(scratch, "bad"), ["team"])
     partly = etl.batch_clean_export(bad, clean, snapshot)
     assert list(partly.errors) == ["team"] and partly.report.count() == len(RAW_TABLES) - 1
+
+
+def test_schema_inventory_shows_stored_columns(spark, sf0001, scratch):
+    for table in RAW_TABLES:
+        stored = spark.read.parquet(f"{sf0001}/{table}.parquet").limit(5)
+        if table == "team":
+            stored = stored.withColumn("arena_seats", F.lit(5))
+        stored.write.parquet(f"{scratch}/{table}.parquet")
+    found = {(r.table, r.column): r.type for r in etl.schema_inventory_job(spark, scratch).collect()}
+    assert found["team", "arena_seats"] == "int" and found["team", "team_id"] == "bigint"
+    before = {(r.table, r.column): r.type for r in etl.schema_inventory_job(spark, sf0001).collect()}
+    assert found.items() - before.items() == {(("team", "arena_seats"), "int")}
