@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchmart.llm import (byte_bpe, language, metric_tree, mixing, ngram_model, quality,
-                           secret_scan, simhash, toxicity, word_pieces)
+                           secret_scan, simhash, toxicity, url_filter, word_pieces)
 from matchmart.sources.raw import table_path
 
 RANKS = "byte_bpe_50k.tiktoken"
@@ -20,6 +20,11 @@ MIX_WEIGHTS = {
     **{(kind, "en"): 3.0 for kind in ("long", "medium", "short")},
 }
 
+# Sites that are let in or kept out whatever their pages are like.
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+# Characters of an article that its page has as title.
+TITLE_SIZE = 60
+
 
 def ranks_path() -> str:
     """The rank file in the folder that the environment variable TOKENIZER_DIR names."""
@@ -117,3 +122,28 @@ def secret_scan_job(spark: SparkSession, folder: str) -> DataFrame:
         F.expr(f"CAST(size(filter(secrets, s -> s.kind = '{kind}')) AS long)").alias(f"n_{kind}")
         for kind in ("assign", "access", "hex")),
         F.sha2(F.expr(listed(known)), 256).alias("base_sha256"), F.expr(listed("secrets")).alias("spans"))
+
+
+def page_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Labelled pages: ``url``, and whether the page is ``bad`` (of low quality, or toxic).
+
+    Labels are those of documents. A page's title is the opening of its article, so it has the label
+    that most documents with this opening have.
+    """
+    def opening(text: Column) -> Column:
+        return F.trim(F.regexp_replace(F.substring(text, 1, TITLE_SIZE), r"\s+", " "))
+
+    documents = read(spark, folder, "documents").select("doc_id", opening(F.col("text")).alias("opening"))
+    bad = F.expr("quality = 0 OR toxic = 1")
+    labels = (read(spark, folder, "labels").join(documents, "doc_id").where("opening <> ''").groupBy("opening")
+              .agg((F.avg(bad.cast("int")) > 0.5).alias("bad")))
+    title = F.regexp_extract("html", "(?s)<title>(.*?)</title>", 1)
+    pages = read(spark, folder, "pages").select("url", opening(title).alias("opening"))
+    return pages.join(labels, "opening").select("url", "bad")
+
+
+def url_filter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by its host's reputation."""
+    pages = read(spark, folder, "pages").select("page_id", "url")
+    judged = url_filter.judge(pages, URL_RULES, page_outcomes(spark, folder))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "bad_bound")
