@@ -2,22 +2,26 @@
 
 Inner products become distances by one more coordinate, which gives all vectors the same
 length: the nearest vectors then have the highest products. The vectors are dealt to trees
-around centres (a sample of ``CENTRES`` vectors); a crowded centre has several trees, so each
-tree holds about ``TREE_ROWS`` vectors whatever the data. A tree's leaf pages keep their
-centre, their covering radius, the centre's distance from the root, and their entries in
-order of distance from the centre.
+around centres (a sample of ``CENTRES`` vectors); a crowded centre has several trees. A tree has a
+root with a covering radius, and pages with their centre, covering radius and distance from the root.
+A page's entries are stored in order of their distance from its centre.
 
 A query visits the pages of a tree by their lower bound, the nearest first, and stops once
 no page can hold a better vector than those found. Stored distances and the triangle
 inequality rule out pages without computing the distance of their centre, and entries
 without computing theirs. The scores of the rest are integers, computed exactly.
 
-Queries meet every tree in blocks of ``BLOCK_ROWS``; each block and tree is one group of
-bounded size. The best of all trees are merged per query.
+Each tree is built once. A query first searches the tree that it is in itself. The last of the scores
+found there then rules out other trees by their root and radius; only the rest are searched. Queries
+reach a tree as a stream behind its entries, so a task holds one tree at a time, however many ask it.
+
+*Size.* A tree holds about ``TREE_ROWS`` vectors, and more only where there would be over ``MOST_TREES``
+trees, whose roots every task knows.
 
 Defined results: vectors that are NULL, empty, or hold a NULL or non-finite component take
 no part; rows that share an id are vectors of their own, each a candidate for the others;
-missing trailing components count as zero; ties go to the smaller id.
+missing trailing components count as zero; ties go to the smaller id. Only the columns ``id`` and
+``vector`` are looked at.
 """
 
 from __future__ import annotations
@@ -30,12 +34,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.sources.stage import stage
+from matchmart.llm.ordered import in_order
+from matchmart.sources.stage import drop_staged, stage
 
 CENTRES = 32
-TREE_ROWS = 8192
+TREE_ROWS, MOST_TREES = 8192, 1 << 14
 PAGE_ROWS = 256
-BLOCK_ROWS = 1024
+# Entries of trees by page, nearest to its centre first. A tree's root is a row with page -1.
+ENTRIES = "tree int, page int, apart double, from_root double, key long, id long, vector binary"
+FOUND = "key long, query_id long, id long, score long"
 
 
 def scaled(vector: str, factor: int = 1024) -> Column:
@@ -64,56 +71,72 @@ def _distances(points: np.ndarray, centre: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(points - centre).sum(axis=1))
 
 
+def _split(points: np.ndarray, page_rows: int) -> Iterator[np.ndarray]:
+    """Halves a set of points between two far ones until each part fits a page."""
+    stack = [np.arange(len(points))]
+    while stack:
+        own = stack.pop()
+        if len(own) <= page_rows:
+            yield own
+            continue
+        first = own[np.argmax(_distances(points[own], points[own[0]]))]
+        apart = _distances(points[own], points[first])
+        second = own[np.argmax(apart)]
+        order = np.argsort(apart - _distances(points[own], points[second]), kind="stable")
+        half = len(own) // 2
+        stack += [own[order[half:]], own[order[:half]]]
+
+
+def build(rows: pa.Table, width: int, longest: float) -> pa.Table:
+    """The entries of one tree, given its vectors."""
+    tree, vectors = rows["tree"][0].as_py(), _matrix(rows["vector"], width)
+    points = _lifted(vectors, longest)
+    root = points.mean(axis=0)
+    entries = [(-1, float(_distances(points, root).max()), 0.0, None, None, root.tobytes())]
+    keys, ids = rows["key"].to_pylist(), rows["id"].to_pylist()
+    for page, own in enumerate(_split(points, PAGE_ROWS)):
+        centre = points[own[0]]
+        from_root = float(np.sqrt(np.square(centre - root).sum()))
+        entries += [(page, apart, from_root, keys[i], ids[i], vectors[i].tobytes())
+                    for i, apart in zip(own, _distances(points[own], centre).tolist())]
+    return pa.table([pa.array([tree] * len(entries), pa.int32()), *(
+        pa.array(c, t) for c, t in zip(zip(*entries), (
+            pa.int32(), pa.float64(), pa.float64(), pa.int64(), pa.int64(), pa.binary())))],
+        [part.split()[0] for part in ENTRIES.split(", ")])
+
+
 class Page:
-    """A leaf page: its entries in order of distance from its centre."""
+    """A leaf page: its entries in order of distance from its centre, which is the first."""
 
-    def __init__(self, keys, ids, rows, points, root):
-        centre = points[0]
-        apart = _distances(points, centre)
-        order = np.argsort(apart, kind="stable")
-        self.keys, self.ids = keys[order], ids[order]
-        self.rows, self.apart = rows[order], apart[order]
-        self.centre, self.radius = centre, float(self.apart[-1])
-        self.from_root = float(np.sqrt(np.square(centre - root).sum()))
+    def __init__(self, entries: list[tuple], longest: float):
+        apart, from_root, keys, ids, vectors = zip(*entries)
+        self.apart, self.keys, self.ids = np.array(apart), np.array(keys), np.array(ids)
+        self.rows = np.frombuffer(b"".join(vectors), np.int64).reshape(len(entries), -1)
+        self.centre, self.radius, self.from_root = _lifted(self.rows[:1], longest)[0], apart[-1], from_root[0]
 
 
 class MTree:
-    """One tree over a bounded set of vectors, built top down in pages."""
-
-    def __init__(self, keys: np.ndarray, ids: np.ndarray, rows: np.ndarray, longest: float,
-                 page_rows: int = PAGE_ROWS):
-        points = _lifted(rows, longest)
-        self.longest, self.root = longest, points.mean(axis=0)
-        self.pages = [Page(keys[own], ids[own], rows[own], points[own], self.root)
-                      for own in self._split(points, np.arange(len(ids)), page_rows)]
-
-    def _split(self, points: np.ndarray, own: np.ndarray, page_rows: int) -> Iterator[np.ndarray]:
-        """Halves a set between two far vectors until it fits a page."""
-        stack = [own]
-        while stack:
-            own = stack.pop()
-            if len(own) <= page_rows:
-                yield own
-                continue
-            first = own[np.argmax(_distances(points[own], points[own[0]]))]
-            apart = _distances(points[own], points[first])
-            second = own[np.argmax(apart)]
-            order = np.argsort(apart - _distances(points[own], points[second]), kind="stable")
-            half = len(own) // 2
-            stack += [own[order[half:]], own[order[:half]]]
-
-    def search(self, query: np.ndarray, own: int, count: int) -> list[tuple[int, int]]:
-        """The best ``(score, -id)`` of this tree, in no order; the row with key ``own`` is left out."""
+    """One tree, put together from its entries in order."""
+
+    def __init__(self, longest: float, root: bytes):
+        self.longest, self.root = longest, np.frombuffer(root)
+        self.pages: list[Page] = []
+
+    def search(self, query: np.ndarray, own: int, count: int, floor: float = -np.inf) -> list[tuple[int, int]]:
+        """The best ``(score, -id)`` of this tree, in no order; the row with key ``own`` is left out.
+
+        Scores below ``floor`` are of no use and may be left out too.
+        """
         length = float(query.astype(np.float64) @ query)
         point = np.append(query.astype(np.float64), 0.0)
-        slack = 1e-6 * (1.0 + np.sqrt(length + self.longest))
         best: list[tuple[int, int]] = []
 
+        def least() -> float:
+            return max(best[0][0], floor) if len(best) == count else floor
+
         def reach() -> float:
             """No vector further away than this can enter the best ones."""
-            if len(best) < count:
-                return np.inf
-            return np.sqrt(max(length + self.longest - 2.0 * best[0][0], 0.0)) + slack
+            return farthest(length, self.longest, least())
 
         to_root = float(np.sqrt(np.square(point - self.root).sum()))
         # A page's first bound uses stored distances only; the exact one waits for its turn.
@@ -132,9 +155,8 @@ class MTree:
             low, high = np.searchsorted(page.apart, [to_centre - reach(), to_centre + reach()])
             scores = page.rows[low:high] @ query
             keys, ids = page.keys[low:high], page.ids[low:high]
-            if len(best) == count:
-                better = scores >= best[0][0]
-                scores, keys, ids = scores[better], keys[better], ids[better]
+            better = scores >= least()
+            scores, keys, ids = scores[better], keys[better], ids[better]
             for key, entry in zip(keys.tolist(), zip(scores.tolist(), (-ids).tolist())):
                 if key != own:
                     if len(best) < count:
@@ -144,6 +166,42 @@ class MTree:
         return best
 
 
+def farthest(length: float, longest: float, score: float) -> float:
+    """The distance of a vector with this ``score``, with some room for rounding."""
+    return np.sqrt(max(length + longest - 2.0 * score, 0.0)) + 1e-6 * (1.0 + np.sqrt(length + longest))
+
+
+def searched(entries: DataFrame, queries: DataFrame, width: int, longest: float, count: int) -> DataFrame:
+    """The best of each query's ``tree``. Queries have ``tree``, ``key``, ``id``, ``vector`` and ``floor``."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tree, held, number = None, [], 0
+        for batch in batches:
+            found = []
+            for page, apart, from_root, key, name, vector, floor in zip(*(c.to_pylist() for c in batch.columns)):
+                if page is not None and page != number and held:
+                    tree.pages.append(Page(held, longest))
+                    held = []
+                if page == -1:
+                    tree, number = MTree(longest, vector), page
+                elif page is not None:
+                    number = page
+                    held.append((apart, from_root, key, name, vector))
+                else:
+                    if held:
+                        tree.pages.append(Page(held, longest))
+                        held = []
+                    query = np.frombuffer(vector, np.int64)
+                    found += [(key, name, -i, s) for s, i in tree.search(
+                        query, key, count, -np.inf if floor is None else floor)]
+            columns = list(zip(*found)) or [(), (), (), ()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
+                                             [part.split()[0] for part in FOUND.split(", ")])
+
+    both = entries.unionByName(queries, allowMissingColumns=True)
+    ordered = in_order(both, "tree", F.asc_nulls_last("page"), "apart")
+    return ordered.select("page", "apart", "from_root", "key", "id", "vector", "floor").mapInArrow(search, FOUND)
+
+
 def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFrame:
     """(query_id, rank, id, score) of the ``count`` highest inner products for each query.
 
@@ -151,12 +209,11 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFr
     the condition ``queries`` holds; all rows but the query's own are searched. Each row has
     a key of its own, so queries that share an id have ``count`` results each.
     """
-    keyed = vectors.where("id IS NOT NULL AND vector IS NOT NULL").select(
-        F.monotonically_increasing_id().alias("key"), "id", "vector")
-    keyed = stage(keyed, "vectors")
-    width, longest = keyed.agg(
+    keyed = stage(vectors.where("id IS NOT NULL AND vector IS NOT NULL").select(
+        F.monotonically_increasing_id().alias("key"), "id", "vector"), "vectors")
+    width, longest, size = keyed.agg(
         F.max(F.size("vector")),
-        F.max(F.expr("aggregate(vector, 0D, (a, x) -> a + double(x) * x)"))).first()
+        F.max(F.expr("aggregate(vector, 0D, (a, x) -> a + double(x) * x)")), F.count("*")).first()
     width, longest = width or 0, longest or 0.0
     centres = [r["vector"] for r in
                keyed.orderBy(F.xxhash64("key"), "key").limit(CENTRES).select("vector").collect()]
@@ -170,35 +227,44 @@ def top_products(vectors: DataFrame, queries: Column, count: int = 10) -> DataFr
             yield pa.array(apart.argmin(axis=1).astype(np.int32))
 
     near = stage(keyed.withColumn("centre", nearest("vector")), "near")
-    # Trees of a centre: one per TREE_ROWS of its vectors. One row per centre is collected.
-    trees = {r["centre"]: -(-r["count"] // TREE_ROWS) for r in near.groupBy("centre").count().collect()}
-    dealt = "int(pmod(xxhash64(key, 1), {0}))"
-    parts = F.element_at(F.create_map(*(F.lit(x) for pair in trees.items() for x in pair)),
-                         F.col("centre")) if trees else F.lit(1)
-    near = near.withColumn("trees", parts).withColumn("part", F.expr(dealt.format("trees")))
-    asked = near.where(queries)
-    blocks = max(1, -(-asked.count() // BLOCK_ROWS))
-    every = F.array(*(F.struct(F.lit(c).alias("centre"), F.lit(p).alias("part"))
-                      for c, n in trees.items() for p in range(n))) if trees else F.expr(
-        "CAST(array() AS array<struct<centre: int, part: int>>)")
-    asked = (asked.select("key", "id", "vector", F.expr(dealt.format(blocks)).alias("block"))
-             .withColumn("tree", F.explode(every)).select("key", "id", "vector", "block", "tree.*"))
-    held = near.select("key", "id", "vector", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
-                       "centre", "part")
-
-    def search(entries: pa.Table, wanted: pa.Table) -> pa.Table:
+    # Trees of a centre are numbered one after the other. One row per centre is collected.
+    rows, first, trees = max(TREE_ROWS, size // MOST_TREES), 0, F.lit(None).cast("int")
+    for centre, members in sorted(map(tuple, near.groupBy("centre").count().collect())):
+        parts = -(-members // rows)
+        trees = F.when(F.col("centre") == centre, F.expr(f"int({first} + pmod(xxhash64(key, 1), {parts}))")).otherwise(trees)
+        first += parts
+    dealt = near.withColumn("tree", trees).drop("centre")
+    entries = stage(dealt.groupBy("tree").applyInArrow(lambda group: build(group, width, longest), ENTRIES), "entries")
+    drop_staged(keyed)
+
+    @F.arrow_udf("binary")
+    def packed(vector: pa.Array) -> pa.Array:
+        return pa.array([row.tobytes() for row in _matrix(vector, width)], pa.binary())
+
+    asked = stage(dealt.where(queries).withColumns(
+        {"vector": packed("vector"), "floor": F.lit(None).cast("long")}), "queries")
+    own = stage(searched(entries, asked, width, longest, count), "own_tree")
+    drop_staged(near)
+    floors = own.groupBy("key").agg(F.min("score").alias("floor"), F.count("*").alias("held")).where(
+        F.col("held") == count).drop("held")
+
+    heads = entries.where("page = -1").orderBy("tree").select("tree", "apart", "vector").collect()
+    numbers, covers = np.array([h["tree"] for h in heads]), np.array([h["apart"] for h in heads])
+    roots = np.array([np.frombuffer(h["vector"]) for h in heads])
+
+    @F.arrow_udf("array<int>")
+    def within_reach(vector: pa.Array, floor: pa.Array, tree: pa.Array) -> pa.Array:
         found = []
-        if len(entries) and len(wanted):
-            tree = MTree(entries["key"].to_numpy(), entries["id"].to_numpy(), _matrix(entries["vector"], width), longest)
-            for own, name, query in zip(wanted["key"].to_pylist(), wanted["id"].to_pylist(),
-                                        _matrix(wanted["vector"], width)):
-                found += [(own, name, -i, s) for s, i in tree.search(query, own, count)]
-        columns = list(zip(*found)) or [(), (), (), ()]
-        return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("key", "query_id", "id", "score"), columns)})
-
-    keys = ("centre", "part", "block")
-    best = (held.groupBy(*keys).cogroup(asked.groupBy(*keys))
-            .applyInArrow(search, "key long, query_id long, id long, score long"))
+        for data, least, home in zip(vector.to_pylist(), floor.to_pylist(), tree.to_pylist()):
+            query = np.frombuffer(data, np.int64).astype(np.float64)
+            limit = farthest(float(query @ query), longest, -np.inf if least is None else least)
+            bounds = _distances(roots, np.append(query, 0.0)) - covers
+            found.append(numbers[(bounds <= limit) & (numbers != home)].tolist())
+        return pa.array(found, pa.list_(pa.int32()))
+
+    further = asked.drop("floor").join(floors, "key", "left").select(
+        "key", "id", "vector", "floor", F.explode(within_reach("vector", "floor", "tree")).alias("tree"))
+    best = own.unionByName(searched(entries, further, width, longest, count))
     order = Window.partitionBy("key").orderBy(F.desc("score"), "id")
     return (best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "id", "score"))

@@ -192,6 +192,7 @@ def test_top_products_equal_all_products(spark, monkeypatch):
         order = [i for i in np.lexsort((np.arange(300), -scores)) if i != own][:7]
         expected += [(own, rank, i, scores[i]) for rank, i in enumerate(order, 1)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert found.count() == len(expected)
     empty = df.limit(0).select("id", metric_tree.scaled("v").alias("vector"))
     assert metric_tree.top_products(empty, F.lit(True)).count() == 0
 
