@@ -25,6 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from matchmart.sources.stage import stage
+
 LIMIT, CONFIDENCE = 0.5, 0.95
 # Under two-letter country codes, names are often registered below one of these.
 SECOND_LEVEL = ("ac", "co", "com", "edu", "gov", "net", "org")
@@ -131,7 +133,7 @@ def judge(pages: DataFrame, rules: dict[str, str], outcomes: DataFrame, url: str
     split = hosted(pages.withColumn("path", url_part(url, 2)), url).withColumn("rule", fitting_rule(rules))
     labelled = hosted(outcomes.where("bad IS NOT NULL"), "url").groupBy("host").agg(
         F.count("*").alias("pages"), F.count_if("bad").alias("bad"))
-    bounds = reputation(hosted(pages, url).select("host").distinct(), labelled)
+    bounds = reputation(hosted(pages, url).select("host").distinct(), stage(labelled, "labelled_hosts"))
     ruled = F.create_map(*(F.lit(x) for pair in rules.items() for x in pair))[F.col("rule")] if rules else F.lit(None)
     known = split.drop("bad_bound").join(bounds, "host", "left")
     verdict = F.coalesce(ruled, F.when(F.col("bad_bound") > LIMIT, "block").otherwise("allow"))
