@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.operators import cleaning as C
 from matchmart.operators import keys as K
 from matchmart.plans.tables import clean_table_from
-from matchmart.sources.raw import RAW_TABLES, read_table, read_tables
+from matchmart.sources.raw import RAW_TABLES, read_stored, read_table, read_tables
 
 # Warehouse key columns and the types they are cast to, when every value fits.
 WAREHOUSE_KEY_TYPES = {
@@ -25,8 +25,8 @@ WAREHOUSE_KEY_TYPES = {
 
 
 def snake_case_columns_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """(table, column, clean_name) for every raw column of every table."""
-    return C.snake_case_report(read_tables(spark, raw_dir))
+    """(table, column, clean_name) for every stored column of every table."""
+    return C.snake_case_report({t: read_stored(spark, raw_dir, t) for t in RAW_TABLES})
 
 
 def drop_empty_rows_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -53,7 +53,8 @@ def clean_table_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def canonicalize_id_names_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return C.canonical_names_report(read_tables(spark, raw_dir))
+    """(table, column, new_name) for every stored key column that gets a shared name."""
+    return C.canonical_names_report({t: read_stored(spark, raw_dir, t) for t in RAW_TABLES})
 
 
 def normalize_player_info_job(spark: SparkSession, raw_dir: str) -> DataFrame:
