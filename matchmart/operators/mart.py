@@ -12,11 +12,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.functions.dates import calendar_columns, date_key
-from matchmart.operators.quality import dup_rows_null_counted, null_count, unmatched
+from matchmart.operators.quality import dup_rows_null_counted, matched_flag, null_count
 from matchmart.operators.reshape import unpivot_sides
 
 # Box-score measures carried by the team-game fact, per side.
@@ -214,26 +214,34 @@ FK_RULES = [("game", "team_id_home", "team", "team_id"), ("game", "team_id_away"
 NOT_NULL_RULES = [("dim_game", "game_date"), ("dim_game", "date_key")]
 
 
-def _rule(kind: str, table: str, col: str, parent: str | None, violations: Column) -> list[Column]:
-    target = f"{table}.{col}"
-    return [F.lit(f"{kind}:{target}").alias("rule"), F.lit(kind).alias("kind"),
-            F.lit(target).alias("target"), F.lit(parent).cast("string").alias("parent"),
-            violations.alias("violations"), F.lit(table in PUBLISHED).alias("published")]
-
-
 def constraint_check(tables: dict[str, DataFrame]) -> DataFrame:
     """One row per primary-key, foreign-key and not-NULL rule with its violation count.
 
     Primary keys count rows beyond the first per key plus NULL keys; foreign keys count
-    non-NULL values without a parent; not-NULL rules count NULLs.
+    non-NULL values without a parent; not-NULL rules count NULLs. All rules of a table come from
+    one aggregate over it. Rules that need a table which is not given are left out.
     """
     parts = []
-    for table, col in PK_RULES:
-        parts.append(tables[table].agg(*_rule("pk", table, col, None, dup_rows_null_counted(col))))
-    for table, col, parent, key in FK_RULES:
-        child = tables[table].select(col).filter(F.col(col).isNotNull())
-        missing = unmatched(child, col, tables[parent], key)
-        parts.append(missing.agg(*_rule("fk", table, col, f"{parent}.{key}", F.count(F.lit(1)))))
-    for table, col in NOT_NULL_RULES:
-        parts.append(tables[table].agg(*_rule("not_null", table, col, None, null_count(col))))
+    for table, df in tables.items():
+        parents = [(col, parent, key) for child, col, parent, key in FK_RULES if child == table and parent in tables]
+        rules = [("pk", col, None, dup_rows_null_counted(col)) for t, col in PK_RULES if t == table]
+        rules += [("not_null", col, None, null_count(col)) for t, col in NOT_NULL_RULES if t == table]
+        df = df.select(*dict.fromkeys([col for _, col, _, _ in rules] + [col for col, _, _ in parents]))
+        for i, (col, parent, key) in enumerate(parents):
+            df = matched_flag(df, col, tables[parent], key, f"_found{i}")
+            rules.append(("fk", col, f"{parent}.{key}", F.count_if(F.col(col).isNotNull() & ~F.col(f"_found{i}"))))
+        if rules:
+            counts = df.agg(*[count.alias(f"n{i}") for i, (*_, count) in enumerate(rules)])
+            parts.append(counts.select(F.inline(F.array(*[F.struct(
+                F.lit(f"{kind}:{table}.{col}").alias("rule"), F.lit(kind).alias("kind"),
+                F.lit(f"{table}.{col}").alias("target"), F.lit(parent).cast("string").alias("parent"),
+                F.col(f"n{i}").alias("violations"), F.lit(table in PUBLISHED).alias("published"))
+                for i, (kind, col, parent, _) in enumerate(rules)]))))
     return reduce(DataFrame.unionByName, parts)
+
+
+def require_rules(checks: DataFrame) -> None:
+    """Raise ``PublishRefused`` when a rule on a published table has violations."""
+    failing = checks.filter(F.col("published") & (F.col("violations") > 0)).collect()
+    if failing:
+        raise PublishRefused("; ".join(f"{r['rule']}={r['violations']}" for r in failing))

@@ -10,6 +10,7 @@ earlier publication untouched.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from matchmart.plans.tables import clean_table_from, clean_tables
 from matchmart.session import work_dir
 from matchmart.sources import versioned
 from matchmart.sources.raw import drop_position
-from matchmart.sources.stage import drop_staged, stage, stage_all
+from matchmart.sources.stage import concurrently, drop_staged, stage, stage_all
 
 # Natural key of each keyed source table.
 SOURCE_KEYS = {"game": "game_id", "game_summary": "game_id", "other_stats": "game_id",
@@ -111,10 +112,7 @@ def refuse_violations(mart: Mart, root: str) -> None:
     under ``root``, also when the tables are refused.
     """
     path = versioned.write_version(M.constraint_check(mart.tables()), f"{root}/constraint_check")
-    checks = mart.dim_game.sparkSession.read.parquet(path)
-    failing = checks.filter(F.col("published") & (F.col("violations") > 0)).collect()
-    if failing:
-        raise M.PublishRefused("; ".join(f"{r['rule']}={r['violations']}" for r in failing))
+    M.require_rules(mart.dim_game.sparkSession.read.parquet(path))
 
 
 def publish_mart(mart: Mart, root: str) -> dict[str, str]:
@@ -127,12 +125,8 @@ def publish_mart(mart: Mart, root: str) -> dict[str, str]:
                "fact_game_team": mart.fact_game_team,
                "fact_other_stats_team": mart.fact_other_stats_team,
                "fact_game_team_with_win": mart.fact_game_team_with_win}
-    from concurrent.futures import ThreadPoolExecutor
-
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        futures = {name: pool.submit(versioned.write_version, df, f"{root}/{name}")
-                   for name, df in outputs.items()}
-        return {name: f.result() for name, f in futures.items()}
+    return concurrently({name: partial(versioned.write_version, df, f"{root}/{name}")
+                         for name, df in outputs.items()})
 
 
 # ---------------------------------------------------------------- jobs

@@ -10,8 +10,12 @@ in every consumer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import partial
+from threading import Lock
+from typing import Any
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,9 @@ from matchmart.session import work_dir
 from matchmart.sources.versioned import delete_folder
 
 _RELEASE = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_LOCK = Lock()
+# The setting before, then one entry for each query under way.
+_RELEASING: list[str] = []
 # Folder and catalog table (if any) of each staged table of this process.
 _STAGED: WeakKeyDictionary[DataFrame, tuple[str, str | None]] = WeakKeyDictionary()
 
@@ -31,12 +38,26 @@ def released_shuffles(spark: SparkSession) -> Iterator[None]:
     A staged table is read from its own files from then on, so the shuffles that made it
     would only fill the executors' disks until the driver's next garbage collection.
     """
-    before = spark.conf.get(_RELEASE, "false")
-    spark.conf.set(_RELEASE, "true")
+    # Queries of several threads may overlap: the first one in sets it, the last one out restores it.
+    with _LOCK:
+        if not _RELEASING:
+            _RELEASING.append(spark.conf.get(_RELEASE, "false"))
+        _RELEASING.append("true")
+        spark.conf.set(_RELEASE, "true")
     try:
         yield
     finally:
-        spark.conf.set(_RELEASE, before)
+        with _LOCK:
+            _RELEASING.pop()
+            if len(_RELEASING) == 1:
+                spark.conf.set(_RELEASE, _RELEASING.pop())
+
+
+def concurrently(jobs: dict[str, Callable[[], Any]], parallel: int = 4) -> dict[str, Any]:
+    """The results of several functions by name, ``parallel`` at a time, so small jobs share the cores."""
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        futures = {name: pool.submit(job) for name, job in jobs.items()}
+        return {name: f.result() for name, f in futures.items()}
 
 
 def stage(df: DataFrame, name: str, bucket_by: str | None = None,
@@ -79,10 +100,6 @@ def drop_staged(*tables: DataFrame) -> None:
 def stage_all(tables: dict[str, DataFrame], prefix: str = "", parallel: int = 4,
               bucket_by: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Stage several tables; their write jobs run concurrently so small ones share the cores."""
-    from concurrent.futures import ThreadPoolExecutor
-
     keys = bucket_by or {}
-    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-        futures = {name: pool.submit(stage, df, f"{prefix}{name}", keys.get(name))
-                   for name, df in tables.items()}
-        return {name: f.result() for name, f in futures.items()}
+    return concurrently({name: partial(stage, df, f"{prefix}{name}", keys.get(name))
+                         for name, df in tables.items()}, parallel)

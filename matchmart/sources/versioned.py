@@ -15,24 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 _PREFIX = "version="
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     return fs.exists(hpath)
 
 
 def delete_folder(spark: SparkSession, path: str) -> None:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     fs.delete(hpath, True)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _fs(spark, path)
+    fs, hpath = file_system(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().getName() for s in fs.listStatus(hpath)]
