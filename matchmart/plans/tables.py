@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from matchmart.functions.names import canonical_key_name, snake_case
 from matchmart.operators.cleaning import (canonicalize_id_names, clean_table, data_columns,
                                           normalize_player_info, restrict_columns)
+from matchmart.sources import versioned
 from matchmart.sources.raw import RAW_TABLES, read_table
 
 
@@ -37,7 +38,7 @@ def clean_table_from(spark: SparkSession, raw_dir: str, table: str, with_positio
     if isinstance(raw_dir, CleanLayer):
         if with_position:
             raise ValueError(f"the clean layer has no delivery order; read {table} from the raw tables")
-        stored = spark.read.parquet(f"{raw_dir}/{table}")
+        stored = versioned.read_current(spark, f"{raw_dir}/{table}")
         return stored if columns is None else stored.select(*columns)
     raw = read_table(spark, raw_dir, table, with_position)
     if columns is None:

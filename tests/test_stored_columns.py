@@ -8,6 +8,7 @@ import shutil
 import pytest
 
 from matchmart.plans import cleaning, etl
+from matchmart.plans.tables import clean_tables
 from tests.conftest import data_dir
 
 
@@ -34,6 +35,6 @@ def test_undeclared_columns_are_listed_and_exported(spark, scratch):
              if r["table"] == "team"]
     assert ("Home Court", "home_court") in names and ("state", "state") not in names
     listed = [r["column"] for r in etl.schema_inventory_job(spark, league).collect() if r["table"] == "team"]
-    exported = spark.read.parquet(f"{etl.publish_clean_layer(spark, league)}/team")
+    exported = clean_tables(spark, etl.publish_clean_layer(spark, league), ["team"])["team"]
     assert listed == exported.columns and listed[-1] == "home_court"
     assert exported.where("home_court = 'x' AND state IS NULL").count() == 30
