@@ -1,21 +1,22 @@
-"""Language-model scores of documents: n-grams with stupid backoff, over the whole corpus.
+"""Language-model scores of documents: n-grams with stupid backoff.
 
-A word scores its share after the two words before it, and backs off to fewer words before
-it only where the corpus lacks the n-gram. The scored documents are the corpus, which thus
-holds every n-gram of theirs, even if only once: no word backs off. In a document's sum
-most counts of shorter n-grams cancel out, and what is left is a weight per n-gram
-(``weighted_ngrams``).
+A word scores its share among the words that follow the two words before it. Where no other document
+holds this n-gram, it backs off to one word less before it, at ``BACKOFF`` times the share; a word that no other document
+has counts as found once, one step further back. A document's own n-grams are taken off the counts before it is
+scored, so it cannot vouch for itself: unlike text scores low, and a text that the corpus repeats scores
+high. Texts from outside can be scored too, against all counts of a corpus.
 
 *Counts.* Words and n-grams are known by 64-bit hashes, so there is no word list, and every
-word and n-gram of the corpus is counted. Documents are kept in blocks. A block sends each
-of its different n-grams once, in packed ranges of hashes; a range is counted over all blocks
-and its totals return to them. However common an n-gram is, it is one entry per block.
+word and n-gram of the corpus is counted. The count table is partitioned by ranges of hashes. Documents are kept in blocks. A block sends each
+of its different n-grams once, packed by range; there they are joined to the range's counts, which return to
+the block. However common an n-gram is, it is one entry per block.
 
-*Disk.* Hashes of words and totals are stored compressed. The ranges are counted in ``PASSES`` queries, so the disks hold the shuffle of one
+*Disk.* Hashes of words and counts are stored compressed. The ranges are counted in ``PASSES`` queries, so the disks hold the shuffle of one
 part of the n-grams at a time.
 
 Defined results: a NULL or empty text has no words and scores 0; repeated rows are counted
-and scored each; an empty table gives an empty result.
+and scored each; an empty table gives an empty result. A very long text is a block of its own. Other columns than the
+key and the text are not looked at.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +41,7 @@ LEAST_RANGES, RANGE_WORDS = 256, 1 << 22
 # A block ends with the document that reaches this size.
 BLOCK_WORDS = 1 << 18
 CACHED_WORDS = 1 << 18
+BACKOFF = 0.4
 MIX = np.array([0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93], dtype=np.uint64)
 
 
@@ -111,24 +114,35 @@ def ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> Iterator[tuple[n
         yield grams, starts
 
 
-def weighted_ngrams(words: np.ndarray, sizes: np.ndarray, order: int) -> tuple[np.ndarray, ...]:
-    """All n-grams, their documents, and how often the logarithm of their count is in the score.
+def word_scores(words: np.ndarray, sizes: np.ndarray, order: int, counts: np.ndarray, total: int,
+                own: bool) -> np.ndarray:
+    """The logarithm of each word's score.
 
-    The longest n-grams count once. Those one word shorter are what the next word comes after,
-    and are taken off; at either end of a document they cancel out. A document that is shorter
-    than ``order`` is one n-gram.
+    ``counts`` are those of all different n-grams in ``words``, in order of hash, and ``total`` is the number of
+    words in the corpus. If the documents are in it themselves (``own``), their n-grams are taken off.
     """
-    place = np.repeat(np.arange(len(sizes)), sizes)
-    first = np.cumsum(sizes) - sizes
-    parts = []
-    for length, (grams, starts) in enumerate(ngrams(words, sizes, order), start=1):
-        docs = place[starts]
-        at, size = starts - first[docs], sizes[docs]
-        weights = ((length == order) | (size == length)).astype(np.int64)
-        if length == order - 1:
-            weights -= (at > 0) & (at + length < size)
-        parts.append((grams, docs, weights))
-    return tuple(np.concatenate(column) for column in zip(*parts))
+    docs = np.repeat(np.arange(len(sizes)), sizes)
+    others = np.maximum(total - sizes[docs] * own, 1)
+    parts = list(ngrams(words, sizes, order))
+    place = np.unique(np.concatenate([grams for grams, _ in parts]), return_inverse=True)[1]
+    # For each length, how often other documents hold the n-gram that ends at a word.
+    found = np.zeros((order + 1, len(words)), np.int64)
+    found[0] = others
+    cuts = np.cumsum([len(grams) for grams, _ in parts])[:-1]
+    for length, ((_, starts), own_place) in enumerate(zip(parts, np.split(place, cuts)), start=1):
+        held = counts[own_place]
+        if own:
+            _, same, times = np.unique(docs[starts] * len(counts) + own_place, return_inverse=True, return_counts=True)
+            held = held - times[same]
+        found[length, starts + length - 1] = held
+    longest = np.minimum(np.arange(len(words)) - np.repeat(np.cumsum(sizes) - sizes, sizes) + 1, order)
+    # A word that is not found at all.
+    scores = longest * math.log(BACKOFF) - np.log(others)
+    for length in range(1, order + 1):
+        known = found[length] > 0
+        before = np.roll(found[length - 1], 1) if length > 1 else others
+        scores[known] = ((longest - length) * math.log(BACKOFF))[known] + np.log(found[length][known] / before[known])
+    return scores
 
 
 def range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
@@ -137,20 +151,22 @@ def range_of(grams: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def totals(blocks: DataFrame, order: int, ranges: int, low: int, high: int) -> DataFrame:
-    """(block, range, totals): counts over all blocks of a block's n-grams, in order of hash.
+    """(block, range, totals): the corpus's counts of a block's n-grams, in order of hash.
 
-    Only ranges from ``low`` to below ``high`` are counted.
+    Blocks whose documents are not ``counted`` ask for counts and add none. Only ranges from ``low`` to
+    below ``high`` are looked at.
     """
     schema = "block long, range long, grams binary, counts binary"
 
     def sent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block, sizes, words in zip(*(batch.column(c) for c in ("block", "sizes", "words"))):
+            for block, sizes, words, counted in zip(*batch.columns):
                 own = []
                 for grams, _ in ngrams(unpacked(words.as_py(), np.uint64), sizes.values.to_numpy(), order):
                     place = range_of(grams, ranges)
                     own.append(grams[(place >= low) & (place < high)])
                 grams, counts = np.unique(np.concatenate(own), return_counts=True)
+                counts *= counted.as_py()
                 found, starts = np.unique(range_of(grams, ranges), return_index=True)
                 cuts = list(zip(starts, [*starts[1:], len(grams)]))
                 yield pa.RecordBatch.from_arrays(
@@ -159,7 +175,7 @@ def totals(blocks: DataFrame, order: int, ranges: int, low: int, high: int) -> D
                      pa.array([counts[a:b].tobytes() for a, b in cuts], pa.binary())],
                     ["block", "range", "grams", "counts"])
 
-    def counted(rows: pa.Table) -> pa.Table:
+    def joined(rows: pa.Table) -> pa.Table:
         grams = [np.frombuffer(g.as_py(), np.uint64) for g in rows["grams"]]
         counts = np.concatenate([np.frombuffer(c.as_py(), np.int64) for c in rows["counts"]])
         found, place = np.unique(np.concatenate(grams), return_inverse=True)
@@ -169,35 +185,42 @@ def totals(blocks: DataFrame, order: int, ranges: int, low: int, high: int) -> D
         return pa.table({"block": rows["block"], "range": rows["range"],
                          "totals": pa.array([packed(b) for b in back], pa.binary())})
 
-    return (blocks.select("block", "sizes", "words").mapInArrow(sent, schema)
-            .groupBy("range").applyInArrow(counted, "block long, range long, totals binary"))
+    return (blocks.select("block", "sizes", "words", "counted").mapInArrow(sent, schema)
+            .groupBy("range").applyInArrow(joined, "block long, range long, totals binary"))
+
 
+def score(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3,
+          corpus: DataFrame | None = None) -> DataFrame:
+    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row.
 
-def score(df: DataFrame, key: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
-    """``key``, ``n_words``, ``log_score`` (natural logarithm) and ``mean_log_score`` per row."""
-    blocks = stage(blocks_of(df.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text"))), "blocks")
-    total = blocks.agg(F.sum("n")).first()[0] or 0
-    ranges = max(LEAST_RANGES, -(-total // RANGE_WORDS))
+    The documents are scored against each other or, if ``corpus`` is given, against its texts.
+    """
+    def documents(rows: DataFrame, counted: bool) -> DataFrame:
+        found = blocks_of(rows.select(F.col(key).alias("doc"), F.col(text).cast("string").alias("text")))
+        return found.withColumn("counted", F.lit(counted))
+
+    blocks = documents(df, corpus is None)
+    if corpus is not None:
+        # Blocks are numbered apart from the documents' own.
+        blocks = blocks.unionByName(documents(corpus, True).withColumn("block", -1 - F.col("block")))
+    blocks = stage(blocks, "blocks")
+    words, total = blocks.agg(F.sum("n"), F.sum(F.when(F.col("counted"), F.col("n")))).first()
+    ranges = max(LEAST_RANGES, -(-(words or 0) // RANGE_WORDS))
     edges = [ranges * i // PASSES for i in range(PASSES + 1)]
     parts = [stage(totals(blocks, order, ranges, low, high), "totals") for low, high in zip(edges, edges[1:])]
-    counted = parts[0]
-    for part in parts[1:]:
-        counted = counted.union(part)
     schema = StructType([StructField(key, df.schema[key].dataType), *StructType.fromDDL(
         "n_words long, log_score double, mean_log_score double").fields])
+    own = corpus is None
 
     def scored(block: pa.Table, counts: pa.Table) -> pa.Table:
         sizes = block["sizes"][0].values.to_numpy()
-        words = unpacked(block["words"][0].as_py(), np.uint64)
-        grams, docs, weights = weighted_ngrams(words, sizes, order)
         every = [unpacked(t.as_py(), np.int64) for t in counts.sort_by("range")["totals"]]
-        logs = np.log(np.concatenate([np.empty(0, np.int64), *every]))
-        place = np.unique(grams, return_inverse=True)[1]
-        # A document's first word comes after none, and so does every word if order is 1.
-        shares = np.minimum(sizes, 1) if order > 1 else sizes
-        sums = np.bincount(docs, weights * logs[place], len(sizes)) - shares * math.log(max(total, 1))
+        scores = word_scores(unpacked(block["words"][0].as_py(), np.uint64), sizes, order,
+                             np.concatenate([np.empty(0, np.int64), *every]), total or 0, own)
+        sums = np.bincount(np.repeat(np.arange(len(sizes)), sizes), scores, len(sizes)).astype(np.float64)
         means = pa.array(sums / np.maximum(sizes, 1), mask=sizes == 0)
         return pa.Table.from_arrays([block["docs"][0].values, pa.array(sizes), pa.array(sums), means], schema.names)
 
-    return (blocks.select("block", "docs", "sizes", "words").groupBy("block")
-            .cogroup(counted.groupBy("block")).applyInArrow(scored, schema))
+    wanted = blocks.where("block >= 0").select("block", "docs", "sizes", "words")
+    counted = reduce(DataFrame.union, parts).where("block >= 0")
+    return wanted.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(scored, schema)

@@ -206,24 +206,36 @@ def test_rows_that_share_an_id_are_all_searched(spark):
 
 # ---------------------------------------------------------------- language model
 
-def plain_scores(texts: list, order: int = 3) -> list[float]:
+def plain_scores(texts: list, order: int = 3, corpus: list | None = None) -> list[float]:
+    """Every word of each text against all other texts, or against a corpus."""
     documents = [(t or "").split() for t in texts]
-    grams = collections.Counter(tuple(d[i:i + n]) for d in documents for n in range(1, order + 1)
-                                for i in range(len(d) - n + 1))
-    total = sum(map(len, documents))
 
-    def score(gram: tuple) -> float:
-        if len(gram) == 1:
-            return grams[gram] / total
-        return grams[gram] / grams[gram[:-1]] if grams[gram] else 0.4 * score(gram[1:])
+    def counted(rows: list) -> collections.Counter:
+        return collections.Counter(tuple(d[i:i + n]) for d in rows for n in range(1, order + 1)
+                                   for i in range(len(d) - n + 1))
 
-    return [sum(math.log(score(tuple(d[max(0, i - order + 1):i + 1]))) for i in range(len(d))) for d in documents]
+    every = [(t or "").split() for t in corpus] if corpus is not None else documents
+    grams, total, sums = counted(every), sum(map(len, every)), []
+    for document in documents:
+        own = counted([document] if corpus is None else [])
+        others = max(total - (len(document) if corpus is None else 0), 1)
+
+        def score(gram: tuple) -> float:
+            if not gram:
+                return 1 / others
+            if found := grams[gram] - own[gram]:
+                return found / (grams[gram[:-1]] - own[gram[:-1]] if gram[:-1] else others)
+            return 0.4 * score(gram[1:])
+
+        sums.append(sum(math.log(score(tuple(document[max(0, i - order + 1):i + 1]))) for i in range(len(document))))
+    return sums
 
 
 @pytest.mark.parametrize("order", [1, 2, 3, 4])
-def test_ngram_scores_equal_direct_backoff(spark, order):
+def test_ngram_scores_equal_direct_backoff(spark, monkeypatch, order):
+    monkeypatch.setattr(ngram_model, "BLOCK_WORDS", 300)
     texts = [prose(ENGLISH, 40, i) for i in range(30)] + [None, "", "the", "rare words only", "cat sat", prose(ENGLISH, 40, 3)]
-    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    df = spark.createDataFrame([(i, t, i) for i, t in enumerate(texts)], "doc_id long, text string, block long")
     df = df.union(df.where("doc_id = 5"))
     found = ngram_model.score(df, order=order).collect()
     expected = plain_scores(texts + [texts[5]], order)
@@ -236,20 +248,33 @@ def test_ngram_scores_equal_direct_backoff(spark, order):
     assert [r.log_score for r in ngram_model.score(df.where("doc_id IN (30, 31)")).collect()] == [0, 0]
 
 
+def test_texts_from_outside_are_scored_against_a_corpus(spark):
+    corpus, texts = [prose(ENGLISH, 60, i) for i in range(20)], [prose(ENGLISH, 30, 99), "zzz the cat", None]
+    tables = [spark.createDataFrame(list(enumerate(t)), "doc_id long, text string") for t in (texts, corpus)]
+    found = {r.doc_id: r.log_score for r in ngram_model.score(tables[0], corpus=tables[1]).collect()}
+    assert found == pytest.approx(dict(enumerate(plain_scores(texts, corpus=corpus))))
+    alone = {r.doc_id: r.log_score for r in ngram_model.score(tables[0], corpus=tables[1].limit(0)).collect()}
+    assert alone == pytest.approx(dict(enumerate(plain_scores(texts, corpus=[]))))
+
+
+def test_prose_scores_between_random_letters_and_repeated_text(spark):
+    # Made-up documents: prose over few words, one of them twice, and one of random letters.
+    draw = random.Random(8)
+    letters = " ".join("".join(draw.choices("abcdefghij", k=5)) for _ in range(80))
+    texts = [prose(ENGLISH, 80, i) for i in range(40)] + [letters, prose(ENGLISH, 80, 7)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.mean_log_score for r in ngram_model.score(df).collect()}
+    prose_scores = [found[i] for i in range(40) if i != 7]
+    assert found[40] < min(prose_scores) and found[7] == found[41] > max(prose_scores)
+
+
 def test_every_word_of_a_large_vocabulary_is_known(spark):
     # 60,000 different words, each found twice and always after the same word.
     words = [f"w{i}" for i in range(60_000)]
     texts = [" ".join(words[i:i + 100]) for i in range(0, len(words), 100)] * 2
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = ngram_model.score(df).collect()
-    assert [r.log_score for r in found] == pytest.approx([math.log(2 / 120_000)] * len(texts))
-
-
-def test_ngrams_found_once_are_counted(spark):
-    df = spark.createDataFrame([(0, "a b c d"), (1, "a b e f")], "doc_id long, text string")
-    found = ngram_model.score(df).collect()
-    # Shares of a word after those before it: 2/8, 2/2, 1/2 and 1/1.
-    assert [r.log_score for r in found] == pytest.approx([math.log(1 / 8)] * 2)
+    assert [r.log_score for r in found] == pytest.approx([math.log(1 / 119_900)] * len(texts))
 
 
 # ---------------------------------------------------------------- toxicity
