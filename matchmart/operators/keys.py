@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchmart.sources.raw import SOURCE_FILE, SOURCE_ROW
+from matchmart.sources.stage import stage
 
 # Franchise ids span this range, both bounds included; anything else is not a franchise.
 FRANCHISE_ID_MIN = 1610612737
@@ -78,14 +79,14 @@ def latest_per_key(df: DataFrame, key: str, order: list[str] | None = None,
                    keep_order: bool = False) -> DataFrame:
     """One row per non-NULL ``key``: the last row in ``order`` (storage order by default).
 
-    ``max_by`` is an ordinary aggregate, so it is combined map-side before the
-    shuffle: exact repeats and re-sends of one key collapse on each executor, and a
-    key holding a large share of rows never lands whole in one task.
+    ``order`` tells the rows of a key apart. Few keys repeat, so the whole rows are neither sorted nor
+    shuffled for them: the key column alone shows which keys repeat, the last place of each of these is
+    stored as a small table, and the rows are read once, leaving out those with a later one.
     """
     order = order or [SOURCE_FILE, SOURCE_ROW]
-    payload = [c for c in df.columns if c != key and (keep_order or c not in order)]
-    ranked = (df.filter(F.col(key).isNotNull())
-              .groupBy(key)
-              .agg(F.max_by(F.struct(*[F.col(c) for c in payload]),
-                            F.struct(*[F.col(c) for c in order])).alias("_row")))
-    return ranked.select(key, *[F.col(f"_row.{c}").alias(c) for c in payload])
+    place = F.struct(*order)
+    keyed = df.where(F.col(key).isNotNull())
+    repeated = keyed.groupBy(key).count().where("count > 1")
+    last = keyed.select(key, *order).join(repeated, key, "left_semi").groupBy(key).agg(F.max(place).alias("_last"))
+    rows = keyed.join(stage(last, "last_places"), key, "left").where(F.coalesce(place == F.col("_last"), F.lit(True)))
+    return rows.select(key, *[c for c in df.columns if c != key and (keep_order or c not in order)])

@@ -44,13 +44,11 @@ def prepare_sources(spark: SparkSession, raw_dir: str, tables=tuple(SOURCE_KEYS)
     it again; jobs that read each once leave it out. ``columns`` limits the tables it names
     to what the caller needs. Deduplication drops rows without a key in any case.
     """
-    clean = clean_tables(spark, raw_dir, tuple(tables) + ("team",), True, columns, not dedupe)
-    out: dict[str, DataFrame] = {}
-    for table, df in clean.items():
-        if table in SOURCE_KEYS and dedupe:
-            out[table] = K.latest_per_key(df, SOURCE_KEYS[table])
-        else:
-            out[table] = drop_position(df)
+    clean = clean_tables(spark, raw_dir, tuple(tables) + ("team",), True, columns, not dedupe,
+                         SOURCE_KEYS if dedupe else None)
+    out = concurrently({
+        table: partial(K.latest_per_key, df, SOURCE_KEYS[table]) if table in SOURCE_KEYS and dedupe
+        else partial(drop_position, df) for table, df in clean.items()})
     team = K.ensure_unknown_member(out["team"])
     if staged:
         team = stage(team, "team")
@@ -140,6 +138,8 @@ FACT_SOURCE_COLUMNS = {
     "other_stats": ["game_id", *(f"{c}_{side}" for side in ("home", "away") for c in (
         "team_id", "team_turnovers", "team_rebounds", "pts_off_to"))],
 }
+# What the whole build reads: the same, and the keys that the rules check.
+BUILD_COLUMNS = FACT_SOURCE_COLUMNS | {"player": ["player_id"], "common_player_info": ["player_id", "team_id"]}
 
 
 def _summary(spark, raw_dir, columns=DIMENSION_COLUMNS) -> DataFrame:
@@ -207,7 +207,7 @@ def team_year_kpis_job(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def constraint_check_job(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return M.constraint_check(build_mart(prepare_sources(spark, raw_dir)).tables())
+    return M.constraint_check(build_mart(prepare_sources(spark, raw_dir, columns=BUILD_COLUMNS)).tables())
 
 
 def orphan_counts_job(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -239,7 +239,7 @@ def star_schema_build(spark: SparkSession, raw_dir: str, mart_root: str) -> Data
     """
     from matchmart.plans.quality import key_audit_report_job
     versioned.write_version(key_audit_report_job(spark, raw_dir), f"{mart_root}/key_audit")
-    mart = build_mart(prepare_sources(spark, raw_dir))
+    mart = build_mart(prepare_sources(spark, raw_dir, columns=BUILD_COLUMNS))
     try:
         paths = publish_mart(mart, mart_root)
     finally:
