@@ -121,6 +121,26 @@ def test_longest_runs_match_brute_force(spark):
     assert got == want
 
 
+def test_longest_runs_go_on_across_batches_and_ranges(spark):
+    """Long runs, a key with most rows, ranges and batches much smaller than a run."""
+    rng = random.Random(23)
+    rows = [(1 if gid % 4 else rng.randint(2, 5), gid // 3, gid, rng.random() < 0.97) for gid in range(1500)]
+    rows += [(7, day, 2000 + day, True) for day in range(60)]
+    df = spark.createDataFrame(rows, "team bigint, day bigint, gid bigint, win boolean")
+    df = df.unionByName(spark.sql("SELECT 8L AS team, 1L AS day, 3000L AS gid, CAST(NULL AS boolean) AS win "
+                                  "UNION ALL SELECT NULL, 1L, 3001L, true"))
+    before = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    try:
+        got = {r.team: (r.longest, r.first_gid, r.last_gid) for r in longest_true_runs(
+            df, "team", ["day", "gid"], "win", "gid", partitions=9).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", before)
+    assert got == _brute_runs(rows) | {8: (0, None, None)}
+    assert got[7] == (60, 2000, 2059)
+    assert longest_true_runs(df.limit(0), "team", ["day"], "win", "gid").count() == 0
+
+
 def test_standings_and_head_to_head_match_brute_force(spark):
     from matchmart.operators.analytics import head_to_head, season_standings
     rng = random.Random(5)
