@@ -3,8 +3,8 @@
 Each profile reads the table once. Per-column statistics are computed by one wide
 aggregate (partial on every executor); profiles that need per-value work unpivot
 the selected columns into (column, value) rows with ``inline`` and aggregate by
-(column, value), which spreads a column over all tasks. Exact quartiles use a
-distributed rank search instead of collecting a column into one buffer.
+(column, value), which spreads a column over all tasks. Exact quartiles are narrowed
+down by counts instead of collecting a column into one buffer.
 """
 
 from __future__ import annotations
@@ -18,14 +18,10 @@ from pyspark.sql.types import DoubleType, FloatType, IntegerType, LongType, Stri
 from matchmart.functions.text import sql_ident, sql_string
 from matchmart.operators.cleaning import data_columns
 from matchmart.operators.quality import dup_rows_null_equal
-from matchmart.operators.sequence import running_sum
+from matchmart.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (IntegerType, LongType, DoubleType)
 QUARTILES = (0.25, 0.5, 0.75)
-# Rank error of the sketch that brackets exact quartiles (1 / accuracy), and the share of the
-# values taken on either side of a quartile, which exceeds that error.
-SKETCH_ACCURACY = 10_000
-BRACKET = 0.0005
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -128,18 +124,13 @@ def profile_nulls(df: DataFrame, table: str, k: int = 10) -> DataFrame:
 
 # ---------------------------------------------------------------- numeric summaries
 
-def _bracket_probs(probs) -> dict[str, float]:
-    """Names and probabilities of the values just below and above each quantile."""
-    return {name: p for i, q in enumerate(probs)
-            for name, p in ((f"lo{i}", max(q - BRACKET, 0.0)), (f"hi{i}", min(q + BRACKET, 1.0)))}
-
-
-def _moments(df: DataFrame, table: str, cols: list[str], sketched: dict[str, float],
-             accuracy: int) -> DataFrame:
+def _moments(df: DataFrame, table: str, cols: list[str], sketched: dict[str, float] | None = None,
+             accuracy: int = 1000) -> DataFrame:
     """(table, column, n, mean, std, min, max, missing_pct) from one aggregate pass.
 
-    The same pass keeps a sketch per column, which gives the quantiles that ``sketched`` names.
+    With ``sketched`` the same pass keeps a sketch per column, which gives the quantiles named there.
     """
+    sketched = sketched or {}
     aggs = [F.count(F.lit(1)).alias("_rows")]
     probs = ", ".join(map(str, sketched.values()))
     for i, c in enumerate(cols):
@@ -147,7 +138,8 @@ def _moments(df: DataFrame, table: str, cols: list[str], sketched: dict[str, flo
         aggs += [F.expr(f"count({v}) AS n{i}"), F.expr(f"avg({v}) AS mean{i}"),
                  F.expr(f"stddev_samp({v}) AS std{i}"), F.expr(f"min({v}) AS min{i}"),
                  F.expr(f"max({v}) AS max{i}")]
-        aggs.append(F.expr(f"percentile_approx({v}, array({probs}), {accuracy}) AS p{i}"))
+        if sketched:
+            aggs.append(F.expr(f"percentile_approx({v}, array({probs}), {accuracy}) AS p{i}"))
     wide = df.agg(*aggs)
     return wide.select(_inline_sql([
         {"table": sql_string(table), "column": sql_string(c), "n": f"n{i}", "mean": f"mean{i}",
@@ -157,69 +149,10 @@ def _moments(df: DataFrame, table: str, cols: list[str], sketched: dict[str, flo
         for i, c in enumerate(cols)]))
 
 
-def exact_quantiles(values: DataFrame, brackets: DataFrame | None = None,
-                    probs=QUARTILES) -> DataFrame:
-    """Exact linear-interpolated quantiles of (table, column, value) rows, per column.
-
-    ``brackets`` has a pair of values around each quantile (lo0, hi0, ...) per column, from
-    a sketch. Only values inside a bracket are ranked; those between two brackets are just
-    counted, with the smallest and largest of them, which can be next to a quantile. So few
-    rows leave the scan. A distributed running sum gives each value its rank range; the two
-    ranks around p * (n - 1) are looked up with a broadcast of the target ranks. Broadcasts
-    hold a few rows per column.
-    """
-    from matchmart.sources.stage import stage
-
-    values = values.filter(F.col("value").isNotNull())
-    if brackets is None:
-        brackets = values.groupBy("table", "column").agg(*[
-            F.percentile_approx("value", p, SKETCH_ACCURACY).alias(name)
-            for name, p in _bracket_probs(probs).items()])
-    order = range(len(probs))
-    inside = " OR ".join(f"value BETWEEN lo{i} AND hi{i}" for i in order)
-    passed = " + ".join(f"int(value > hi{i})" for i in order)
-    regions = (values.join(F.broadcast(brackets), ["table", "column"])
-               .selectExpr("table", "column", "value", f"{passed} AS passed",
-                           f"IF({inside}, value, NULL) AS inside")
-               .groupBy("table", "column", "passed", "inside")
-               .agg(F.count(F.lit(1)).alias("cnt"), F.min("value").alias("low"),
-                    F.max("value").alias("high")))
-    # The counts feed the range sampling, the scan and the totals: written once so the
-    # source tables are read and cleaned a single time.
-    counted = stage(regions.select("table", "column", F.expr(
-        "inline(IF(low = high, array(struct(low AS value, cnt AS cnt)),"
-        " array(struct(low AS value, 1L AS cnt), struct(high AS value, cnt - 1 AS cnt))))")),
-        "value_counts")
-    ranked = running_sum(counted, ["table", "column"], ["value"], "cnt", "upto")
-    ranked = ranked.withColumn("from_rank", F.col("upto") - F.col("cnt"))
-    totals = counted.groupBy("table", "column").agg(F.sum("cnt").alias("n"))
-    targets = totals.select("table", "column", F.inline(F.array(*[
-        F.struct(F.lit(i).alias("q"), (F.lit(p) * (F.col("n") - 1)).alias("pos"))
-        for i, p in enumerate(probs)])))
-    targets = targets.select("table", "column", "q", "pos",
-                             F.floor("pos").alias("lo_rank"), F.ceil("pos").alias("hi_rank"))
-    ends = targets.select(F.col("table").alias("t_table"), F.col("column").alias("t_column"),
-                          "q", "pos", F.inline(F.array(
-                              F.struct(F.lit("lo").alias("end"), F.col("lo_rank").alias("rank")),
-                              F.struct(F.lit("hi").alias("end"), F.col("hi_rank").alias("rank")))))
-    hit = ranked.join(
-        F.broadcast(ends),
-        (F.col("table") == F.col("t_table")) & (F.col("column") == F.col("t_column"))
-        & (F.col("rank") >= F.col("from_rank")) & (F.col("rank") < F.col("upto")))
-    picked = hit.select("table", "column", "q", "pos", "end", "value")
-    both = (picked.groupBy("table", "column", "q", "pos")
-            .agg(F.max(F.when(F.col("end") == "lo", F.col("value"))).alias("lo"),
-                 F.max(F.when(F.col("end") == "hi", F.col("value"))).alias("hi")))
-    frac = F.col("pos") - F.floor("pos")
-    interp = both.select("table", "column", "q",
-                         (F.col("lo") + (F.col("hi") - F.col("lo")) * frac).alias("quantile"))
-    return (interp.groupBy("table", "column")
-            .agg(*[F.max(F.when(F.col("q") == i, F.col("quantile"))).alias(f"q{int(p * 100)}")
-                   for i, p in enumerate(probs)]))
-
-
 NUMERIC_PROFILE = ["table", "column", "n", "mean", "std", "min", "q25", "q50", "q75", "max",
                    "missing_pct"]
+NUMERIC_SCHEMA = ("table string, column string, n bigint, mean double, std double, min double, q25 double, "
+                  "q50 double, q75 double, max double, missing_pct double")
 
 
 def profile_numeric(df: DataFrame, table: str) -> DataFrame | None:
@@ -230,22 +163,19 @@ def profile_numeric(df: DataFrame, table: str) -> DataFrame | None:
 def profile_numeric_tables(tables: dict[str, DataFrame]) -> DataFrame | None:
     """``profile_numeric`` for several tables with one shared quartile search.
 
-    One pass over each table gives the other figures and brackets the quartiles; a second
-    one counts the values around them.
+    One pass over each table gives the other figures; then all quartiles are narrowed down
+    together (see ``quantiles``). Only a row per column comes to the driver.
     """
-    from matchmart.sources.stage import stage
-
-    moments, values = [], []
-    for t, df in tables.items():
-        cols = numeric_columns(df)
-        if cols:
-            moments.append(_moments(df, t, cols, _bracket_probs(QUARTILES), SKETCH_ACCURACY))
-            values.append(numeric_long_values(df, t, cols))
-    if not moments:
+    numeric = {t: cols for t, df in tables.items() if (cols := numeric_columns(df))}
+    if not numeric:
         return None
-    known = stage(_union(moments), "moments")
-    quart = exact_quantiles(_union(values), known.select("table", "column", *_bracket_probs(QUARTILES)))
-    return known.join(quart, ["table", "column"], "left").select(*NUMERIC_PROFILE)
+    known = _union([_moments(tables[t], t, cols) for t, cols in numeric.items()]).collect()
+    values = {t: tables[t].select(*[_value(tables[t], c).alias(c) for c in cols])
+              for t, cols in numeric.items()}
+    quartiles = exact_quantiles(values, {(m["table"], m["column"]): m["n"] for m in known}, QUARTILES)
+    rows = [(m["table"], m["column"], m["n"], m["mean"], m["std"], m["min"],
+             *quartiles[m["table"], m["column"]], m["max"], m["missing_pct"]) for m in known]
+    return next(iter(tables.values())).sparkSession.createDataFrame(rows, NUMERIC_SCHEMA)
 
 
 def profile_numeric_approx(df: DataFrame, table: str, accuracy: int = 1000) -> DataFrame | None:

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 
 from matchmart.operators import profiling as P
+from matchmart.operators import quantiles
 from matchmart.operators.sequence import longest_true_runs, running_sum
 
 
@@ -23,10 +24,9 @@ def test_exact_quartiles_match_numpy_with_repeats_and_skew(spark):
     rng = random.Random(7)
     values = [rng.choice([5, 5, 5, 5, 7]) if i % 3 else rng.randint(-50, 50) for i in range(3000)]
     other = [rng.random() for _ in range(57)]
-    rows = [("a", float(v)) for v in values] + [("b", v) for v in other]
-    df = spark.createDataFrame(rows, "table string, value double").selectExpr(
-        "table", "'x' AS column", "value")
-    got = {r.table: r for r in P.exact_quantiles(df).collect()}
+    tables = {"a": spark.createDataFrame([(float(v),) for v in values], "x double"),
+              "b": spark.createDataFrame([(v,) for v in other], "x double")}
+    got = {r.table: r for r in P.profile_numeric_tables(tables).collect()}
     for name, data in (("a", values), ("b", other)):
         want = np.quantile(np.array(data, dtype=float), [0.25, 0.5, 0.75])
         assert np.allclose([got[name].q25, got[name].q50, got[name].q75], want)
@@ -45,6 +45,23 @@ def test_exact_quartiles_of_many_values(spark):
         assert got["z"].q50 is None and got["z"].missing_pct == 100.0
 
 
+def test_exact_quartiles_of_close_extreme_and_signed_values(spark):
+    """Values that differ in their last bits only, infinities, both zeros, and tasks that hold few groups."""
+    rng = np.random.default_rng(3)
+    columns = {
+        "close": 1.0 + rng.integers(0, 4000, 2001) * 2.0 ** -52,
+        "signed": rng.normal(0, 1, 2001) * 10.0 ** rng.integers(-300, 300, 2001),
+        "zeros": rng.choice([0.0, -0.0, -5e-324, 5e-324], 2001),
+        "endless": rng.choice([-np.inf, np.inf, 1.0], 2001, p=[0.3, 0.3, 0.4]),
+        "ids": 2.0 ** 52 + rng.integers(0, 900, 2001),
+    }
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(5)
+    got = quantiles.exact_quantiles({"t": df}, {("t", c): 2001 for c in columns}, (0.0, 0.25, 0.5, 0.75, 1.0),
+                                    most_held=5)
+    for c, data in columns.items():
+        assert got["t", c] == [sorted(data)[i] for i in (0, 500, 1000, 1500, 2000)], c
+
+
 def test_approx_quartiles_within_rank_error(spark):
     data = list(range(10000))
     df = spark.createDataFrame([(float(v),) for v in data], "x double")
