@@ -5,14 +5,15 @@ presence of telling words and the probabilities of the earlier categories. In tr
 those probabilities come from models that have not seen the row (out of fold), so a later
 model learns how far to trust them.
 
-The labels say only whether a text is toxic. The kinds of toxicity are labelled by term
-lists: a toxic text with a term of a kind belongs to it. The last category is toxicity
-itself, by its label. The models are fitted on at most ``SAMPLE_ROWS`` rows of either label;
-the prediction reads every whole text.
+Every category is a label column. The last one is toxicity itself; those before it, such as the
+quality of a text, tell it more about the text. The models are fitted on at most ``SAMPLE_ROWS``
+rows of either toxicity label; the prediction reads every whole text.
 
 Defined results: a NULL or empty text has no words and is judged by the models' offsets
-alone; rows without a label are not learned from; if no row of a category is labelled, its
-probability is 0 everywhere; repeated rows get equal results.
+alone; very long texts are read whole, in blocks; rows without a toxicity label are not learned
+from, and a row without another label is left out of that category's model only; if no row has a
+category, its probability is 0 everywhere; repeated rows get equal results. Columns of the input
+named like a result are replaced.
 """
 
 from __future__ import annotations
@@ -28,12 +29,9 @@ import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-# Terms that place a toxic text in a kind: name-calling, and contempt for a person or group.
-KINDS = {
-    "insult": ("idiot", "moron", "stupid", "clown", "loser", "fool", "dumb", "imbecile"),
-    "contempt": ("trash", "scum", "worthless", "pathetic", "disgusting", "vermin", "filth"),
-}
 TOXIC = "toxic"
+# Label columns in the order of the chain.
+CATEGORIES = ("quality", TOXIC)
 SAMPLE_ROWS = 3000
 MOST_TERMS = 300
 # A term is used if its share differs between the labels by this chi-squared value and it
@@ -101,12 +99,15 @@ class ToxicityChain:
 
 
 def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
-        label: str = "toxic", kinds: dict[str, tuple] = KINDS,
-        sample_rows: int = SAMPLE_ROWS) -> ToxicityChain:
-    """Fit on up to ``sample_rows`` labelled documents of either label, by a hash of the key."""
-    known = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(key).agg(
-        F.max(label).cast("int").alias("label"))
-    chosen = [known.where(F.col("label") == value).orderBy(F.xxhash64(key), key).limit(sample_rows)
+        categories: tuple[str, ...] = CATEGORIES, sample_rows: int = SAMPLE_ROWS) -> ToxicityChain:
+    """Fit on up to ``sample_rows`` documents of either value of the last category, by a hash of the key.
+
+    ``labels`` has a column of 0 and 1 for each category. A document with several labels has the highest.
+    """
+    names = [f"_label{i}" for i in range(len(categories))]
+    known = labels.where(F.col(key).isNotNull()).groupBy(key).agg(*[
+        F.max(c).cast("int").alias(n) for c, n in zip(categories, names)])
+    chosen = [known.where(F.col(names[-1]) == value).orderBy(F.xxhash64(key), key).limit(sample_rows)
               for value in (0, 1)]
 
     @F.arrow_udf("array<string>")
@@ -116,43 +117,56 @@ def fit(documents: DataFrame, labels: DataFrame, key: str = "doc_id", text: str
 
     sample = (documents.select(key, F.col(text).cast("string").alias("text"))
               .join(F.broadcast(chosen[0].union(chosen[1])), key)
-              .select(F.xxhash64(key).alias("turn"), "label", words("text").alias("words"))
+              .select(F.xxhash64(key).alias("turn"), *names, words("text").alias("words"))
               .orderBy("turn").limit(2 * sample_rows).toLocalIterator())
     # Texts share most words; each is held once.
-    found = [({sys.intern(w) for w in r["words"]}, r["label"] == 1) for r in sample]
-    return fit_chain([words for words, _ in found],
-                     np.array([toxic for _, toxic in found], dtype=bool), kinds)
-
-
-def fit_chain(texts: list[set[str]], toxic: np.ndarray, kinds: dict[str, tuple]) -> ToxicityChain:
-    if not len(texts):
-        return ToxicityChain({}, {name: np.append(np.zeros(i), -np.inf)
-                                  for i, name in enumerate((*kinds, TOXIC))})
-    chain = ToxicityChain({w: i for i, w in enumerate(telling_words(texts, toxic))})
+    found = [({sys.intern(w) for w in r["words"]}, [r[n] for n in names]) for r in sample]
+    values = np.array([row for _, row in found], dtype=float).reshape(-1, len(names))
+    return fit_chain([words for words, _ in found], dict(zip(categories, values.T)))
+
+
+def fit_chain(texts: list[set[str]], labels: dict[str, np.ndarray]) -> ToxicityChain:
+    """Fit the models in the order of ``labels``, whose values are 1, 0 or, if unknown, NaN.
+
+    A model sees the telling words of its own category and the probabilities of the earlier ones.
+    """
+    if not texts:
+        return ToxicityChain({}, {name: np.append(np.zeros(i), -np.inf) for i, name in enumerate(labels)})
+    telling = {}
+    for name, target in labels.items():
+        known = np.flatnonzero(~np.isnan(target))
+        telling[name] = telling_words([texts[i] for i in known], target[known] == 1)
+    chain = ToxicityChain({w: i for i, w in enumerate(dict.fromkeys(w for own in telling.values() for w in own))})
     rows = np.zeros((len(texts), len(chain.terms)))
     for row, words in zip(rows, texts):
         row[[chain.terms[w] for w in words & chain.terms.keys()]] = 1.0
-    targets = {name: toxic & np.array([not words.isdisjoint(terms) for words in texts])
-               for name, terms in kinds.items()} | {TOXIC: toxic}
     fold = np.arange(len(texts)) % FOLDS
-    for name, target in targets.items():
-        chain.models[name] = fit_logistic(rows, target)
+    for place, (name, target) in enumerate(labels.items()):
+        known, positive = ~np.isnan(target), target == 1
+        seen = [chain.terms[w] for w in telling[name]] + [len(chain.terms) + i for i in range(place)]
+
+        def fitted(learned: np.ndarray) -> np.ndarray:
+            weights = np.zeros(rows.shape[1] + 1)
+            weights[[*seen, -1]] = fit_logistic(rows[np.ix_(learned, seen)], positive[learned])
+            return weights
+
+        chain.models[name] = fitted(known)
         unseen = np.zeros(len(texts))
         for part in range(FOLDS):
             out = fold == part
-            unseen[out] = probability(rows[out], fit_logistic(rows[~out], target[~out]))
+            unseen[out] = probability(rows[out], fitted(known & ~out))
         rows = np.hstack([rows, unseen[:, None]])
     return chain
 
 
-def telling_words(texts: list[set[str]], toxic: np.ndarray) -> list[str]:
-    """Words whose presence differs most between toxic and other texts (chi-squared)."""
+def telling_words(texts: list[set[str]], positive: np.ndarray) -> list[str]:
+    """Words whose presence differs most between texts of a category and others (chi-squared)."""
     inside, everywhere = Counter(), Counter()
-    for words, is_toxic in zip(texts, toxic):
+    for words, belongs in zip(texts, positive):
         everywhere.update(words)
-        if is_toxic:
+        if belongs:
             inside.update(words)
-    total, positives = len(texts), int(toxic.sum())
+    total, positives = len(texts), int(positive.sum())
     worth = {}
     for word, count in everywhere.items():
         if LEAST_TEXTS <= count < total and 0 < positives < total:

@@ -150,6 +150,30 @@ def test_short_random_strings_are_judged_too(spark):
     assert found == {i: [("random", 4, 4 + len(keys[i]))] if i < 3 else [] for i in range(len(texts))}
 
 
+def test_random_strings_are_those_that_pass_a_sorted_false_discovery_test(spark):
+    """Every string of a length class by its p-value, the least likely first, without counts by bin."""
+    rng = random.Random(41)
+    # The keys are made up for the test.
+    strings = ["".join(rng.choices(secret_scan.ENCODINGS[i % 4], k=rng.choice([14, 22, 30, 50])))
+               for i in range(60)]
+    strings += ["".join(rng.choices(ENGLISH, k=6)) for _ in range(200)]
+    rng.shuffle(strings)
+    df = spark.createDataFrame(list(enumerate(strings)), "doc_id long, text string")
+    tested = collections.defaultdict(list)
+    for i, text in enumerate(strings):
+        if not secret_scan.known_spans(text) and len(text) >= 12 and re.fullmatch(r"[A-Za-z0-9+/_-]+", text):
+            size = sum(len(text) >= least for least in (12, 20, 28, 40, 64, 128))
+            tenths = min(math.floor(-10 * math.log10(max(secret_scan.text_p_value(text), 1e-300))), 300)
+            tested[size].append((10 ** (-tenths / 10), i))
+    want = set()
+    for found in tested.values():
+        found.sort()
+        passed = [p for place, (p, _) in enumerate(found, 1) if p <= 0.01 * place / len(found)]
+        want |= {i for p, i in found if passed and p <= passed[-1]}
+    got = {r.doc_id for r in secret_scan.scan(df).collect() if any(s.kind == "random" for s in r.secrets)}
+    assert got == want and len(want) > 10
+
+
 # ---------------------------------------------------------------- source mix
 
 def test_siblings_cover_a_shortage_before_other_branches():
@@ -174,6 +198,29 @@ def test_mix_fills_budgets_with_whole_epochs_and_a_prefix(spark):
     assert mixing.mix(df.limit(0), ["lang", "source"], {}).count() == 0
 
 
+def test_mix_selects_the_prefix_that_a_full_sort_gives(spark):
+    """Each leaf's documents in the order of each epoch, taken one by one until the budget is full."""
+    rows = [(i, f"s{(i % 9) // 4}", (i * 37) % 90) for i in range(3000)]
+    rows += [(3000, None, 50), (3001, None, 0), (3002, "s1", None)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    weights = {("s0",): 5.0, ("s1",): 1.0}
+    got = mixing.mix(df, ["source"], weights, tokens=F.col("size"), share=0.9, max_epochs=3)
+    turns = {(r.doc_id, r.epoch): r.turn for r in df.crossJoin(spark.range(3).toDF("epoch")).select(
+        "doc_id", "epoch", F.xxhash64(F.lit(17), F.col("epoch").cast("int"), "doc_id").alias("turn")).collect()}
+    leaves = collections.defaultdict(dict)
+    for key, source, size in rows:
+        leaves[source or "unknown",][key] = size or 0
+    sizes = {leaf: sum(docs.values()) for leaf, docs in leaves.items()}
+    want = set()
+    for leaf, budget in mixing.leaf_budgets(sizes, weights, 0.9 * sum(sizes.values()), 3).items():
+        for epoch in range(3):
+            for key in sorted(leaves[leaf], key=lambda k: turns[k, epoch]):
+                if budget > 1e-6:
+                    want.add((key, epoch))
+                    budget -= leaves[leaf][key]
+    assert {(r.doc_id, r.epoch) for r in got.collect()} == want
+
+
 # ---------------------------------------------------------------- search
 
 def test_top_products_equal_all_products(spark, monkeypatch):
@@ -286,7 +333,10 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     df = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     labels = df.where("doc_id < 200").select("doc_id", "toxic").union(
         spark.createDataFrame([(250, None), (None, 1)], "doc_id long, toxic int"))
+    # Quality is known for half of the labelled texts.
+    labels = labels.withColumn("quality", F.expr("IF(doc_id % 2 = 0, int(doc_id % 5 > 0), NULL)"))
     chain = toxicity.fit(df.select("doc_id", "text"), labels)
+    assert list(chain.models) == ["quality", "toxic"]
     odd = spark.createDataFrame([(900, None), (901, "")], "doc_id long, text string")
     found = toxicity.predict(df.select("doc_id", "text").union(odd), chain).collect()
     assert all(r.toxic == (r.doc_id % 3 == 0) for r in found if r.doc_id < 900)
@@ -295,6 +345,17 @@ def test_toxic_texts_are_told_from_clean_ones(spark):
     assert not any(r.toxic for r in toxicity.predict(odd, nothing).collect())
 
 
+def test_a_later_category_learns_from_the_earlier_ones():
+    """Toxic texts are those that belong to the first category by either of two words."""
+    texts = [{f"w{i % 7}", ("mild", "sharp", "bitter")[i % 3]} for i in range(300)]
+    first = np.array([float(i % 3 > 0) for i in range(300)])
+    chain = toxicity.fit_chain(texts, {"harsh": first, "toxic": first, "unknown": np.full(300, np.nan)})
+    found = chain.predict(["a mild w1", "a sharp w1", "bitter", None])
+    assert [p > 0.5 for p in found["harsh"]][:3] == [p > 0.5 for p in found["toxic"]][:3] == [False, True, True]
+    assert chain.models["toxic"][len(chain.terms)] > 1.0
+    assert not found["unknown"].any()
+
+
 # ---------------------------------------------------------------- pipeline
 
 def test_pipeline_stages_keep_clean_documents(spark, scratch):
