@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchmart.sources.stage import stage
+from matchmart.sources.stage import drop_staged, stage
 
 UNKNOWN = "unknown"
 STEP_BITS = 12
@@ -112,6 +112,7 @@ def mix(df: DataFrame, levels: list[str], weights: Mapping[tuple, float], key: s
             .withColumn("_before", F.col("_before") + F.coalesce(F.sum("_tokens").over(within), F.lit(0)))
             .where("_before < _rest").groupBy(*names).agg(F.max("_turn").alias("_last")))
     ends = {tuple(row)[:-1]: row["_last"] for row in last.collect()}
+    drop_staged(slim)
     leaves = leaf_table([(*row, ends.get(row[:len(names)])) for row in plan])
 
     taken = F.col("_epochs") + F.when(_turn(seed, "_epochs", key) <= F.col("_last"), 1).otherwise(0)
