@@ -12,9 +12,10 @@ from __future__ import annotations
 from zlib import crc32
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from matchmart.operators.mart import FACT_MEASURES, append_missing, merge_upsert
-from matchmart.plans.mart import build_mart, prepare_sources, refuse_violations
+from matchmart.plans.mart import BUILD_COLUMNS, build_mart, prepare_sources, refuse_violations
 from matchmart.session import work_dir
 from matchmart.sources.stage import stage
 
@@ -71,17 +72,21 @@ def _save_table(spark: SparkSession, df: DataFrame, ns: str, name: str, location
     else:
         if name == "dim_game":
             df = stage(merge_upsert(spark.table(full), df, "game_id"), "merged_games")
-        df.select(*spark.table(full).columns).write.insertInto(full, overwrite=True)
+        # A table published earlier may hold columns that no view reads; they are left empty.
+        stored = [F.col(f.name) if f.name in df.columns else F.lit(None).cast(f.dataType).alias(f.name)
+                  for f in spark.table(full).schema]
+        df.select(*stored).write.insertInto(full, overwrite=True)
 
 
 def publish_mart_catalog(spark: SparkSession, raw_dir: str, location: str,
                          namespace: str = DEFAULT_NAMESPACE) -> DataFrame:
     """Build the warehouse from ``raw_dir`` and publish it under ``namespace``.
 
+    Sources are read and published with the columns that dimensions, facts and rules need.
     Raises ``PublishRefused``, leaving the namespace as it was, when a rule is broken.
     Returns (name, kind, rows) for each published dimension table and fact view.
     """
-    mart = build_mart(prepare_sources(spark, raw_dir))
+    mart = build_mart(prepare_sources(spark, raw_dir, columns=BUILD_COLUMNS))
     try:
         refuse_violations(mart, f"{location}/checks")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION '{location}'")

@@ -31,6 +31,7 @@ def test_catalog_keeps_earlier_days_and_games(spark, scratch):
     first = {r["name"]: r["rows"] for r in
              catalog.publish_mart_catalog(spark, early, where, namespace).collect()}
     games = {r["game_id"] for r in spark.table(f"{namespace}.dim_game").collect()}
+    assert set(spark.table(f"{namespace}.src_game").columns) == set(mart.BUILD_COLUMNS["game"])
     again = {r["name"]: r["rows"] for r in
              catalog.publish_mart_catalog(spark, early, where, namespace).collect()}
     assert again == first and first["dim_game"] == len(games) > 0
